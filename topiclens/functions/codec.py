@@ -30,16 +30,17 @@ def encode_word_model(weights: DataFrame) -> DataFrame:
     )
 
 
-def decode_word_model(encoded: DataFrame) -> DataFrame:
-    """(word, counts) rows to (word, topic, tf, position) rows.
+def decode_word_model(encoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(word, counts) rows to (word, topic, tf, position) rows, plus ``keep``.
 
     ``position`` is the 1-based place of the key in the JSON object.
     Exponent notation and integer zeros parse as doubles.
     """
     return encoded.select(
         "word",
+        *keep,
         F.posexplode(F.from_json("counts", WORD_MODEL_JSON)).alias("pos", "topic", "tf"),
-    ).select("word", "topic", "tf", (F.col("pos") + 1).cast("int").alias("position"))
+    ).select("word", "topic", "tf", (F.col("pos") + 1).cast("int").alias("position"), *keep)
 
 
 def encode_leaderboard(ranked: DataFrame, category: str) -> DataFrame:

@@ -8,15 +8,13 @@ of that model's totals, empty ones included.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topiclens.operators import trends as R
 from topiclens.operators.classify import classify
-from topiclens.plans.classification import classify_feed
-from topiclens.plans.inputs import feed_messages
-from topiclens.plans.training import trained_model
+from topiclens.plans.classification import CLASSIFIED_CTES, classify_feed
+from topiclens.plans.inputs import feed_messages, table
+from topiclens.plans.training import TRAINED_MODEL_CTES, trained_model
 from topiclens.sources.archive import kept_messages
-from topiclens.plans.inputs import table
 
 
 def _classified_and_topics(spark: SparkSession, data_dir: str):
@@ -70,3 +68,42 @@ def archive_replay_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame
     kept = kept_messages(table(spark, data_dir, "archive_lines"))
     classified = classify(kept, model, stops, id_col="line_id")
     return R.zero_fill_topics(model.totals.select("topic"), R.topic_message_counts(classified))
+
+
+# Reference SQL (DuckDB) for the reports, over the input tables registered
+# as views under their names.
+
+_COUNTS_CTES = "WITH " + TRAINED_MODEL_CTES + "," + CLASSIFIED_CTES + """,
+matched AS (
+    SELECT topic, count(*)::BIGINT AS n_messages FROM labelled WHERE status = 'matched' GROUP BY topic
+),
+filled AS (
+    SELECT t.topic, coalesce(m.n_messages, 0)::BIGINT AS n_messages
+    FROM totals t LEFT JOIN matched m ON m.topic = t.topic
+),
+board AS (
+    SELECT (row_number() OVER (ORDER BY n_messages DESC, topic))::INTEGER AS rank, topic, n_messages
+    FROM filled ORDER BY n_messages DESC, topic LIMIT 10
+)"""
+
+TOPIC_MESSAGE_COUNTS_SQL = _COUNTS_CTES + """
+SELECT topic, n_messages FROM matched"""
+
+ZERO_FILL_TOPICS_SQL = _COUNTS_CTES + """
+SELECT topic, n_messages FROM filled"""
+
+TOP_N_TOPICS_SQL = _COUNTS_CTES + """
+SELECT rank, topic, n_messages FROM board"""
+
+TRENDING_AFTER_LEADER_SQL = _COUNTS_CTES + """
+SELECT (rank - 1)::INTEGER AS rank, topic, n_messages FROM board WHERE rank > 1"""
+
+TRENDING_REPORT_SQL = TRENDING_AFTER_LEADER_SQL
+
+TOPIC_TOP_AUTHORS_SQL = _COUNTS_CTES + """
+SELECT topic, author_rank::INTEGER AS author_rank, author, n_messages FROM (
+    SELECT topic, author, count(*)::BIGINT AS n_messages,
+           row_number() OVER (PARTITION BY topic ORDER BY count(*) DESC, author) AS author_rank
+    FROM labelled WHERE status = 'matched' AND author IS NOT NULL
+    GROUP BY topic, author
+) WHERE author_rank <= 5"""
