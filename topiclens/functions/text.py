@@ -27,8 +27,6 @@ NON_PRINTABLE_PATTERN = r"[^\t\n\x0B\f\r\x20-\x7E]"
 # set small enough for every task.
 MAX_STOP_WORDS = 100_000
 
-_EMPTY_TOKENS = F.array().cast("array<string>")
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -49,7 +47,7 @@ def tokenize(text: Column | str) -> Column:
     """
     return F.coalesce(
         F.regexp_extract_all(F.lower(_col(text)), F.lit(WORD_PATTERN), 0),
-        _EMPTY_TOKENS,
+        F.array().cast("array<string>"),
     )
 
 

@@ -135,8 +135,12 @@ def term_frequency(with_totals: DataFrame) -> DataFrame:
     )
 
 
-_BY_WORD = Window.partitionBy("word")
-_BY_WORD_RANKED = Window.partitionBy("word").orderBy(F.desc("n"), F.asc("topic"))
+def _by_word():
+    return Window.partitionBy("word")
+
+
+def _by_word_ranked():
+    return Window.partitionBy("word").orderBy(F.desc("n"), F.asc("topic"))
 
 
 def inverse_topic_frequency(counts: DataFrame, n_topics: int) -> DataFrame:
@@ -150,7 +154,7 @@ def inverse_topic_frequency(counts: DataFrame, n_topics: int) -> DataFrame:
 
 def rank_topics_per_word(counts: DataFrame) -> DataFrame:
     """Adds ``word_rank``: place among the word's topics by n desc, topic asc."""
-    return counts.withColumn("word_rank", F.row_number().over(_BY_WORD_RANKED).cast("int"))
+    return counts.withColumn("word_rank", F.row_number().over(_by_word_ranked()).cast("int"))
 
 
 def weight_fp(tf: str = "tf", itf: str = "itf"):
@@ -206,9 +210,9 @@ def build_topic_model(corpus: DataFrame, stop_words: list[str]) -> TopicModel:
     totals_small = _size_ok(totals, ["topic"])
     weights = (
         term_frequency(attach_topic_totals(counts, totals, totals_small))
-        .withColumn("n_topics", F.count("*").over(_BY_WORD))
+        .withColumn("n_topics", F.count("*").over(_by_word()))
         .withColumn("itf", F.log(F.lit(float(n_topics)) / F.col("n_topics")))
-        .withColumn("word_rank", F.row_number().over(_BY_WORD_RANKED).cast("int"))
+        .withColumn("word_rank", F.row_number().over(_by_word_ranked()).cast("int"))
         .withColumn("weight_fp", weight_fp())
         .select("word", "topic", "n", "tf", "itf", "word_rank", "weight_fp")
     )

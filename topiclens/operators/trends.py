@@ -21,7 +21,9 @@ DEFAULT_TOP_AUTHORS = 5
 # Name of the live board that the dashboard reads.
 LIVE_BOARD = "tweet_count_web"
 
-_BOARD_ORDER = [F.desc("n_messages"), F.asc("topic")]
+
+def _board_order():
+    return [F.desc("n_messages"), F.asc("topic")]
 
 
 def outcome_counts(classified: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def zero_fill_topics(topics: DataFrame, counts: DataFrame) -> DataFrame:
 
 def rank_board(top: DataFrame) -> DataFrame:
     """Number a short board (already cut to a few rows) by count, then topic."""
-    order = Window.orderBy(*_BOARD_ORDER)
+    order = Window.orderBy(*_board_order())
     return top.select(
         F.row_number().over(order).cast("int").alias("rank"), "topic", "n_messages"
     )
@@ -60,7 +62,7 @@ def rank_board(top: DataFrame) -> DataFrame:
 
 def top_n_topics(counts: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """(rank, topic, n_messages): the ``top_n`` topics by count, ties by topic."""
-    return rank_board(counts.orderBy(*_BOARD_ORDER).limit(top_n))
+    return rank_board(counts.orderBy(*_board_order()).limit(top_n))
 
 
 def trending_topics(board: DataFrame, skip: int = DEFAULT_SKIP) -> DataFrame:

@@ -14,7 +14,9 @@ from topiclens.functions import text as T
 from topiclens.operators import classify as C
 from topiclens.operators.model import TopicModel
 from topiclens.plans.inputs import feed_messages, stop_words, table
-from topiclens.plans.training import STOP_WORDS_CTE, TRAINED_MODEL_CTES, trained_model
+from topiclens.operators import model as M
+from topiclens.operators.materialize import materialize
+from topiclens.plans.training import STOP_WORDS_CTE, TRAINED_MODEL_CTES, trained_model, trained_model_ctes
 from topiclens.sources.tables import load_stored_model
 
 CLASSIFIED_COLUMNS = [
@@ -139,6 +141,44 @@ def project_author_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def holdout_topic_accuracy(spark: SparkSession, data_dir: str, folds: int = 7) -> DataFrame:
+    """(topic, n_docs, n_matched, n_correct, accuracy) on held-out comments.
+
+    Comments whose id is a multiple of ``folds`` are held out; the rest
+    train the model. Each held-out comment is classified as a message and
+    compared with its true topic.
+    """
+    stops = stop_words(spark, data_dir)
+    labelled = table(spark, data_dir, "comments").where(F.col("subreddit").isNotNull())
+    held_mask = (F.col("comment_id") % folds) == 0
+    train = M.corpus_from(labelled.where(~held_mask))
+    model = M.build_topic_model(train, stops)
+    held = materialize(
+        labelled.where(held_mask).select(
+            F.monotonically_increasing_id().alias("row_id"),
+            F.col("subreddit").alias("true_topic"),
+            F.col("body").alias("text"),
+        ),
+        "held-out",
+    )
+    result = C.classify(held, model, stops, id_col="row_id", keep=["true_topic"])
+    return (
+        result.groupBy("true_topic")
+        .agg(
+            F.count("*").alias("n_docs"),
+            F.count(F.when(F.col("status") == "matched", 1)).alias("n_matched"),
+            F.count(F.when(F.col("topic") == F.col("true_topic"), 1)).alias("n_correct"),
+        )
+        .select(
+            F.col("true_topic").alias("topic"),
+            "n_docs",
+            "n_matched",
+            "n_correct",
+            (F.col("n_correct") / F.col("n_docs")).alias("accuracy"),
+        )
+    )
+
+
 # Reference SQL (DuckDB) for the classification queries, over the input
 # tables registered as views under their names.
 
@@ -241,3 +281,26 @@ SELECT record_id, regexp_replace(text, '[^\t\n\x0B\f\r\x20-\x7E]', '', 'g') AS c
 
 PROJECT_AUTHOR_TEXT_SQL = """
 SELECT record_id, struct_extract("user", 'name') AS author, text FROM messages"""
+
+HOLDOUT_TOPIC_ACCURACY_SQL = "WITH " + trained_model_ctes("comment_id % 7 <> 0") + """,
+messages AS (
+    SELECT row_number() OVER (ORDER BY comment_id, dump, body) AS record_id, NULL::BIGINT AS message_id,
+           struct_pack(id := NULL::BIGINT, name := NULL::VARCHAR) AS "user", body AS text,
+           subreddit AS true_topic
+    FROM comments WHERE subreddit IS NOT NULL AND comment_id % 7 = 0
+),""" + CLASSIFIED_CTES + """
+SELECT m.true_topic AS topic, count(*)::BIGINT AS n_docs,
+       count(*) FILTER (WHERE l.status = 'matched')::BIGINT AS n_matched,
+       count(*) FILTER (WHERE l.topic = m.true_topic)::BIGINT AS n_correct,
+       count(*) FILTER (WHERE l.topic = m.true_topic) / count(*) AS accuracy
+FROM labelled l JOIN messages m ON m.record_id = l.record_id
+GROUP BY m.true_topic"""
+
+TOKENIZE_TEXT_SQL = r"""
+SELECT record_id, coalesce(regexp_extract_all(lower(text), '[\p{L}\p{N}_]+'), []::VARCHAR[]) AS tokens
+FROM messages"""
+
+MESSAGE_WORD_SET_SQL = "WITH " + STOP_WORDS_CTE + "," + MESSAGE_WORDS_CTE + """
+SELECT m.record_id, coalesce(list(w.word ORDER BY w.word) FILTER (WHERE w.word IS NOT NULL), []::VARCHAR[]) AS words
+FROM messages m LEFT JOIN msg_words w ON w.record_id = m.record_id
+GROUP BY m.record_id"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from topiclens.operators import model as M
 from topiclens.operators.materialize import materialize
 from topiclens.plans.inputs import stop_words, table
-from topiclens.plans.training import MODEL_COLUMNS
+from topiclens.plans.training import MODEL_COLUMNS, trained_model_ctes
 from topiclens.session import fresh_path
 from topiclens.sources import archive as A
 from topiclens.sources import corpus as C
@@ -132,3 +132,18 @@ PARSE_MESSAGE_JSON_SQL = "WITH " + _STRIPPED_CTE + """
 SELECT line_id, TRY_CAST(j->>'id' AS BIGINT) AS message_id, j->>'text' AS text, j->>'lang' AS lang,
        j->'user'->>'name' AS author
 FROM objects"""
+
+# The kept archive lines in the shape of the messages table, for reusing
+# the classification SQL over the archive.
+KEPT_ARCHIVE_MESSAGES_CTES = _STRIPPED_CTE + """,
+messages AS (
+    SELECT line_id AS record_id, TRY_CAST(j->>'id' AS BIGINT) AS message_id, j->>'text' AS text,
+           struct_pack(id := NULL::BIGINT, name := j->'user'->>'name') AS "user"
+    FROM objects
+    WHERE list_contains(json_keys(j), 'text') AND j->>'lang' = 'en'
+)"""
+
+REBUILD_MODEL_ALL_DUMPS_SQL = "WITH " + trained_model_ctes(
+    corpus_sql="SELECT topic, body FROM (" + UNION_CORPORA_SQL + ")"
+) + """
+SELECT word, topic, n, tf, itf, word_rank::INTEGER AS word_rank FROM model"""

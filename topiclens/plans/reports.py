@@ -13,6 +13,7 @@ from topiclens.operators import trends as R
 from topiclens.operators.classify import classify
 from topiclens.plans.classification import CLASSIFIED_CTES, classify_feed
 from topiclens.plans.inputs import feed_messages, table
+from topiclens.plans.ingest import KEPT_ARCHIVE_MESSAGES_CTES as _KEPT_ARCHIVE_CTES
 from topiclens.plans.training import TRAINED_MODEL_CTES, trained_model
 from topiclens.sources.archive import kept_messages
 
@@ -107,3 +108,10 @@ SELECT topic, author_rank::INTEGER AS author_rank, author, n_messages FROM (
     FROM labelled WHERE status = 'matched' AND author IS NOT NULL
     GROUP BY topic, author
 ) WHERE author_rank <= 5"""
+
+ARCHIVE_REPLAY_TOPIC_COUNTS_SQL = "WITH " + TRAINED_MODEL_CTES + "," + _KEPT_ARCHIVE_CTES + "," + CLASSIFIED_CTES + """,
+matched AS (
+    SELECT topic, count(*)::BIGINT AS n_messages FROM labelled WHERE status = 'matched' GROUP BY topic
+)
+SELECT t.topic, coalesce(m.n_messages, 0)::BIGINT AS n_messages
+FROM totals t LEFT JOIN matched m ON m.topic = t.topic"""

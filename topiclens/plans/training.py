@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from topiclens.functions.codec import encode_word_model as encode_model
 from topiclens.functions.text import document_tokens
 from topiclens.operators import model as M
-from topiclens.operators.classify import classify, report_score
+from topiclens.operators.classify import report_score
 from topiclens.operators.materialize import materialize
 from topiclens.plans.inputs import comments_corpus, stop_words, table
 from topiclens.session import fresh_path
@@ -167,44 +167,6 @@ def topic_signature_words(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     )
 
 
-def holdout_topic_accuracy(spark: SparkSession, data_dir: str, folds: int = 7) -> DataFrame:
-    """(topic, n_docs, n_matched, n_correct, accuracy) on held-out comments.
-
-    Comments whose id is a multiple of ``folds`` are held out; the rest
-    train the model. Each held-out comment is classified as a message and
-    compared with its true topic.
-    """
-    stops = stop_words(spark, data_dir)
-    labelled = table(spark, data_dir, "comments").where(F.col("subreddit").isNotNull())
-    held_mask = (F.col("comment_id") % folds) == 0
-    train = M.corpus_from(labelled.where(~held_mask))
-    model = M.build_topic_model(train, stops)
-    held = materialize(
-        labelled.where(held_mask).select(
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("subreddit").alias("true_topic"),
-            F.col("body").alias("text"),
-        ),
-        "held-out",
-    )
-    result = classify(held, model, stops, id_col="row_id", keep=["true_topic"])
-    return (
-        result.groupBy("true_topic")
-        .agg(
-            F.count("*").alias("n_docs"),
-            F.count(F.when(F.col("status") == "matched", 1)).alias("n_matched"),
-            F.count(F.when(F.col("topic") == F.col("true_topic"), 1)).alias("n_correct"),
-        )
-        .select(
-            F.col("true_topic").alias("topic"),
-            "n_docs",
-            "n_matched",
-            "n_correct",
-            (F.col("n_correct") / F.col("n_docs")).alias("accuracy"),
-        )
-    )
-
-
 # Reference SQL (DuckDB) for the training queries, over the input tables
 # registered as views under their names. It states the results
 # independently of the Spark plans above, so tests can compare the two.
@@ -215,10 +177,20 @@ stop AS (
     FROM stop_words
 )"""
 
-TRAINED_MODEL_CTES = STOP_WORDS_CTE + r""",
-corpus AS (
-    SELECT subreddit AS topic, body FROM comments WHERE subreddit IS NOT NULL
-),
+
+
+def trained_model_ctes(corpus_filter: str = "TRUE", corpus_sql: str | None = None) -> str:
+    """CTEs stop, corpus, tokens, counts, totals and model, trained on the
+    labelled comments that pass ``corpus_filter``, or on the (topic, body)
+    rows of ``corpus_sql``."""
+    corpus = corpus_sql or (
+        "SELECT subreddit AS topic, body FROM comments WHERE subreddit IS NOT NULL AND ("
+        + corpus_filter + ")"
+    )
+    return STOP_WORDS_CTE + ",\ncorpus AS (" + corpus + ")," + _MODEL_CTES
+
+
+_MODEL_CTES = r"""
 tokens AS (
     SELECT topic, unnest(regexp_extract_all(lower(body), '[\p{L}\p{N}_]+')) AS word FROM corpus
 ),
@@ -241,6 +213,8 @@ model AS (
     FROM counts k JOIN totals t ON t.topic = k.topic
 )"""
 
+TRAINED_MODEL_CTES = trained_model_ctes()
+
 TRAIN_TOPIC_MODEL_SQL = "WITH " + TRAINED_MODEL_CTES + """
 SELECT word, topic, n, tf, itf, word_rank::INTEGER AS word_rank FROM model"""
 
@@ -298,3 +272,34 @@ SELECT topic, word_rank::INTEGER AS word_rank, word, round(weight_fp / 1e15, 9)
            row_number() OVER (PARTITION BY topic ORDER BY weight_fp DESC, word) AS word_rank
     FROM model
 ) WHERE word_rank <= 10"""
+
+REMOVE_STOPWORDS_SQL = "WITH " + STOP_WORDS_CTE + r""",
+rows AS (SELECT row_number() OVER (ORDER BY comment_id, dump, body) AS rid, comment_id, dump, body FROM comments),
+toks AS (
+    SELECT rid, unnest(regexp_extract_all(lower(body), '[\p{L}\p{N}_]+')) AS word,
+           generate_subscripts(regexp_extract_all(lower(body), '[\p{L}\p{N}_]+'), 1) AS pos
+    FROM rows
+),
+kept AS (
+    SELECT rid, list(word ORDER BY pos) AS tokens FROM toks
+    WHERE word NOT IN (SELECT w FROM stop) GROUP BY rid
+)
+SELECT r.comment_id, r.dump, coalesce(k.tokens, []::VARCHAR[]) AS tokens
+FROM rows r LEFT JOIN kept k ON k.rid = r.rid"""
+
+WORD_POSTINGS_SQL = "WITH " + STOP_WORDS_CTE + r""",
+rows AS (
+    SELECT row_number() OVER (ORDER BY comment_id, dump, body) AS rid, subreddit AS topic, body
+    FROM comments WHERE subreddit IS NOT NULL
+),
+toks AS (
+    SELECT rid, unnest(regexp_extract_all(lower(body), '[\p{L}\p{N}_]+')) AS word FROM rows
+),
+per_doc AS (
+    SELECT t.word, r.topic, count(*)::BIGINT AS n
+    FROM toks t JOIN rows r ON r.rid = t.rid
+    WHERE t.word NOT IN (SELECT w FROM stop)
+    GROUP BY t.rid, r.topic, t.word
+)
+SELECT word, count(*)::BIGINT AS n_docs, list({'topic': topic, 'n': n} ORDER BY topic, n) AS postings
+FROM per_doc GROUP BY word"""
