@@ -21,8 +21,11 @@ status                    meaning
 
 Physical plan. When the weights passed their size check, they are
 broadcast and the messages are hash-partitioned by id once: the word
-lookup, the per-(message, topic) sums, the top-k window and the final
-left join back to the messages all run on that one partitioning. When the
+lookup, the per-(message, topic) sums, the top-k window and the pick of
+the first eligible candidate all run on that one partitioning. The few
+narrow ``keep`` columns ride along through the lookup instead of being
+joined back, which measured faster than a second shuffle of the
+messages. When the
 weights are too large, the lookup is a shuffle join on the word (AQE splits
 partitions of hot words) and the matches are repartitioned by message id
 once before scoring, so scoring and ranking still need no further shuffle.
