@@ -16,14 +16,15 @@ WORD_MODEL_JSON = "map<string,double>"
 LEADERBOARD_JSON = "map<string,bigint>"
 
 
-def encode_word_model(weights: DataFrame) -> DataFrame:
-    """(word, topic, tf, word_rank) rows to (word, counts) rows.
+def encode_word_model(weights: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(word, topic, tf, word_rank) rows to (word, counts) rows, plus ``keep``
+    columns, which must hold one value per word.
 
     A word's group holds one entry per topic it occurs in, so it is bounded
     by the number of topics, not by the corpus.
     """
     entries = F.sort_array(F.collect_list(F.struct("word_rank", "topic", "tf")))
-    return weights.groupBy("word").agg(
+    return weights.groupBy("word", *keep).agg(
         F.to_json(
             F.map_from_entries(F.transform(entries, lambda e: F.struct(e["topic"], e["tf"])))
         ).alias("counts")

@@ -64,18 +64,19 @@ def corpus_from(df: DataFrame, topic_col: str = "subreddit", text_col: str = "bo
     )
 
 
-def counts_with_topics(corpus: DataFrame, stop_words: list[str]) -> DataFrame:
+def counts_with_topics(corpus: DataFrame, stop_words: list[str], by: tuple[str, ...] = ()) -> DataFrame:
     """(word, topic, n) counts plus one (null, topic, 0) row per topic.
 
     The marker rows come from the topic column alone, so topics whose
     documents hold no tokens survive into the totals without a second
-    tokenizing pass over the corpus.
+    tokenizing pass over the corpus. ``by`` names extra corpus columns
+    (a dump name, say) that split the counts into separate corpora.
     """
-    tokens = exploded_tokens(corpus, "body", stop_words, ["topic"])
-    markers = corpus.select("topic", F.lit(None).cast("string").alias("word"))
+    tokens = exploded_tokens(corpus, "body", stop_words, [*by, "topic"])
+    markers = corpus.select(*by, "topic", F.lit(None).cast("string").alias("word"))
     return (
         tokens.unionByName(markers)
-        .groupBy("word", "topic")
+        .groupBy(*by, "word", "topic")
         .agg(F.count("word").alias("n"))
     )
 
@@ -89,9 +90,9 @@ def word_topic_counts(corpus: DataFrame, stop_words: list[str]) -> DataFrame:
     )
 
 
-def topic_totals_from_counts(counts_and_topics: DataFrame) -> DataFrame:
+def topic_totals_from_counts(counts_and_topics: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """(topic, word_count) from the output of ``counts_with_topics``."""
-    return counts_and_topics.groupBy("topic").agg(F.sum("n").cast("long").alias("word_count"))
+    return counts_and_topics.groupBy(*by, "topic").agg(F.sum("n").cast("long").alias("word_count"))
 
 
 def topic_token_totals(corpus: DataFrame, stop_words: list[str]) -> DataFrame:

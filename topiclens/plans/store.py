@@ -19,6 +19,7 @@ from topiclens.operators import trends as R
 from topiclens.plans.classification import CLASSIFIED_CTES, STORED_MODEL_CTES, classified_with_stored_model
 from topiclens.plans.training import STOP_WORDS_CTE as STOP_WORDS_CTE_REF, TRAINED_MODEL_CTES
 from topiclens.plans.inputs import stop_words, table
+from topiclens.operators.materialize import materialize
 from topiclens.session import fresh_path
 from topiclens.sources import tables as S
 
@@ -92,27 +93,49 @@ def sequential_retrain_by_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """(word, topic, tf, last_dump): the stored model after one retraining
     round per corpus dump, in dump-name order.
 
-    Each round trains on one dump's rows alone and upserts totals and word
-    model into the state left by the previous round; each round's state is
-    written as a new table version, which also cuts the lineage. The dump
-    list is small metadata (one name per monthly file).
+    Each round would train on one dump's rows alone and upsert totals and
+    word model into the state left by the previous round. Since an upsert
+    replaces a whole word (or topic), the final state keeps, for each word,
+    the model of the last dump holding it, and for each topic the total of
+    the last dump labelling it. So all rounds run as one job: tokens are
+    counted once per (dump, word, topic), each word keeps the rows of its
+    latest dump (a window over at most dumps x topics rows), and the result
+    is upserted once. No driver loop over dumps, no per-round shuffles.
     """
     stops = stop_words(spark, data_dir)
-    comments = table(spark, data_dir, "comments")
-    dumps = sorted(r.dump for r in comments.select("dump").distinct().collect())
-    totals = table(spark, data_dir, "topic_totals").select("subreddit", "word_count")
-    words = table(spark, data_dir, "word_freq").select(
+    corpus = (
+        table(spark, data_dir, "comments")
+        .where(F.col("subreddit").isNotNull())
+        .select("dump", F.col("subreddit").alias("topic"), "body")
+    )
+    counts_all = materialize(M.counts_with_topics(corpus, stops, by=("dump",)), "dump-word-topic-counts")
+    totals = M.topic_totals_from_counts(counts_all, by=("dump",))
+    latest_topic = Window.partitionBy("topic")
+    new_totals = (
+        totals.withColumn("last", F.max("dump").over(latest_topic))
+        .where(F.col("dump") == F.col("last"))
+        .select(F.col("topic").alias("subreddit"), "word_count")
+    )
+    S.write_table(
+        S.upsert_topic_totals(table(spark, data_dir, "topic_totals").select("subreddit", "word_count"), new_totals),
+        fresh_path(spark, "topic_totals"),
+    )
+    latest_word = Window.partitionBy("word")
+    retrained = (
+        counts_all.where(F.col("word").isNotNull())
+        .withColumn("last", F.max("dump").over(latest_word))
+        .where(F.col("dump") == F.col("last"))
+        .join(totals, ["dump", "topic"])
+    )
+    weights = M.term_frequency(retrained).withColumn(
+        "word_rank", F.row_number().over(latest_word.orderBy(F.desc("n"), F.asc("topic"))).cast("int")
+    )
+    new = encode_word_model(weights.withColumnRenamed("dump", "last_dump"), keep=("last_dump",))
+    stored = table(spark, data_dir, "word_freq").select(
         "word", "counts", F.lit(None).cast("string").alias("last_dump")
     )
-    for dump in dumps:
-        model = M.build_topic_model(M.corpus_from(comments.where(F.col("dump") == dump)), stops)
-        totals = S.write_table(
-            S.upsert_topic_totals(totals, S.totals_to_stored(model.totals)),
-            fresh_path(spark, "topic_totals"),
-        )
-        new = encode_word_model(model.weights).withColumn("last_dump", F.lit(dump))
-        kept = words.join(new.select("word"), "word", "left_anti")
-        words = S.write_table(kept.unionByName(new), fresh_path(spark, "word_freq"))
+    kept = stored.join(new.select("word"), "word", "left_anti")
+    words = S.write_table(kept.unionByName(new), fresh_path(spark, "word_freq"))
     return decode_model(words, keep=("last_dump",)).select("word", "topic", "tf", "last_dump")
 
 
