@@ -170,29 +170,49 @@ def _size_ok(df: DataFrame, key_cols: list[str]) -> bool:
     """
     width = sum(F.coalesce(F.length(c), F.lit(0)) for c in key_cols)
     row = df.agg(F.count("*").alias("rows"), F.sum(width + F.lit(24)).alias("bytes")).first()
-    rows, size = row["rows"], row["bytes"] or 0
+    return _fits(row["rows"], row["bytes"] or 0)
+
+
+def _fits(rows: int, size: int) -> bool:
     return rows <= BROADCAST_MAX_ROWS and size <= BROADCAST_MAX_BYTES
 
 
-def scalars_from_totals(totals: DataFrame) -> tuple[int, int]:
-    """N (rows of the totals) and W (floor of their mean word_count)."""
+@dataclass(frozen=True)
+class TotalsStats:
+    """N, W and the broadcast check of a totals table, read in one pass."""
+
+    n_topics: int
+    min_topic_words: int
+    small: bool
+
+
+def totals_stats(totals: DataFrame) -> TotalsStats:
+    """One aggregation over the totals: row count, token sum, key bytes."""
     row = totals.agg(
-        F.count("*").alias("n"), F.sum("word_count").cast("long").alias("s")
+        F.count("*").alias("n"),
+        F.sum("word_count").cast("long").alias("s"),
+        F.sum(F.coalesce(F.length("topic"), F.lit(0)) + F.lit(24)).alias("bytes"),
     ).first()
     n, s = row["n"], row["s"] or 0
-    return n, (s // n if n else 0)
+    return TotalsStats(n, s // n if n else 0, _fits(n, row["bytes"] or 0))
+
+
+def scalars_from_totals(totals: DataFrame) -> tuple[int, int]:
+    """N (rows of the totals) and W (floor of their mean word_count)."""
+    stats = totals_stats(totals)
+    return stats.n_topics, stats.min_topic_words
 
 
-def model_from_tables(totals: DataFrame, weights: DataFrame) -> TopicModel:
+def model_from_tables(totals: DataFrame, weights: DataFrame, stats: TotalsStats | None = None) -> TopicModel:
     """Wrap written totals and weights, reading N, W and the size checks once."""
-    n_topics, min_words = scalars_from_totals(totals)
+    stats = stats or totals_stats(totals)
     return TopicModel(
         totals=totals,
         weights=weights,
-        n_topics=n_topics,
-        min_topic_words=min_words,
+        n_topics=stats.n_topics,
+        min_topic_words=stats.min_topic_words,
         broadcast_weights=_size_ok(weights, ["word", "topic"]),
-        broadcast_totals=_size_ok(totals, ["topic"]),
+        broadcast_totals=stats.small,
     )
 
 
@@ -206,9 +226,9 @@ def build_topic_model(corpus: DataFrame, stop_words: list[str]) -> TopicModel:
     """
     counts_all = materialize(counts_with_topics(corpus, stop_words), "word-topic-counts")
     totals = materialize(topic_totals_from_counts(counts_all), "topic-totals")
-    n_topics, _ = scalars_from_totals(totals)
+    stats = totals_stats(totals)
+    n_topics, totals_small = stats.n_topics, stats.small
     counts = counts_all.where(F.col("word").isNotNull())
-    totals_small = _size_ok(totals, ["topic"])
     weights = (
         term_frequency(attach_topic_totals(counts, totals, totals_small))
         .withColumn("n_topics", F.count("*").over(_by_word()))
@@ -218,4 +238,4 @@ def build_topic_model(corpus: DataFrame, stop_words: list[str]) -> TopicModel:
         .select("word", "topic", "n", "tf", "itf", "word_rank", "weight_fp")
     )
     weights = materialize(weights, "word-weights")
-    return model_from_tables(totals, weights)
+    return model_from_tables(totals, weights, stats)

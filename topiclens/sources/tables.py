@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from topiclens.functions.codec import decode_word_model, encode_word_model
 from topiclens.operators.materialize import materialize
-from topiclens.operators.model import TopicModel, model_from_tables, weight_fp
+from topiclens.operators.model import TopicModel, model_from_tables, totals_stats, weight_fp
 
 
 def totals_to_stored(totals: DataFrame) -> DataFrame:
@@ -55,7 +55,8 @@ def load_stored_model(stored_totals: DataFrame, stored_words: DataFrame) -> Topi
     a run uses one snapshot however often the stored tables change.
     """
     totals = materialize(totals_from_stored(stored_totals), "stored-totals")
-    n_topics = totals.count()
+    stats = totals_stats(totals)
+    n_topics = stats.n_topics
     decoded = decode_word_model(stored_words).withColumn(
         "n_keys", F.count("*").over(Window.partitionBy("word"))
     )
@@ -66,7 +67,7 @@ def load_stored_model(stored_totals: DataFrame, stored_words: DataFrame) -> Topi
         F.log(F.lit(float(n_topics)) / F.col("n_keys")).alias("itf"),
         "position",
     ).withColumn("weight_fp", weight_fp())
-    return model_from_tables(totals, materialize(weights, "stored-weights"))
+    return model_from_tables(totals, materialize(weights, "stored-weights"), stats)
 
 
 def upsert_topic_totals(stored: DataFrame, new: DataFrame) -> DataFrame:
