@@ -19,16 +19,14 @@ status                    meaning
 ``below_threshold``       no candidate passed the size test
 ========================  ==========================================
 
-Physical plan. When the weights passed their size check, they are
+Physical plan. When the lookup table passed its size check, it is
 broadcast and the messages are hash-partitioned by id once: the word
-lookup, the per-(message, topic) sums, the top-k window and the pick of
-the first eligible candidate all run on that one partitioning. The few
-narrow ``keep`` columns ride along through the lookup instead of being
-joined back, which measured faster than a second shuffle of the
-messages. When the
-weights are too large, the lookup is a shuffle join on the word (AQE splits
-partitions of hot words) and the matches are repartitioned by message id
-once before scoring, so scoring and ranking still need no further shuffle.
+lookup, the per-(message, topic) sums, the top-k window, the pick of the
+first eligible candidate and the join back to the messages all run on that
+one partitioning. When the lookup is too large, it is a shuffle join on the
+word (AQE splits partitions of hot words) and the matches are repartitioned
+by message id once before scoring, so scoring, ranking and the join back
+still need no further shuffle.
 """
 
 from __future__ import annotations
@@ -145,53 +143,48 @@ def classify(
     ``messages`` must have a unique ``id_col``. ``min_topic_words`` defaults
     to the model's floor of the mean topic total.
 
-    The messages are tokenized once and shuffled once, by id. Every message
-    flows through the lookup (``explode_outer`` and a left join keep those
-    without words or without known words), so no join back to the messages
-    is needed: after the per-(message, topic) sums and the top-k window, a
-    second window over the same partitioning picks the first eligible
-    candidate, or keeps the best row to report why none is.
+    The messages are tokenized once and shuffled once, by id. The fan-out of
+    the word lookup carries only (id, topic_id, weight): the per-(message,
+    topic) sums run on two fixed-width keys, and topic ids order like topic
+    names, so ties break by name without touching strings. After the top-k
+    window and the pick of the first eligible candidate, one row per message
+    is left; it is joined back to the shuffled messages (for the ``keep``
+    columns and the messages without candidates) on the same partitioning,
+    so the join adds no shuffle.
     """
     keep = keep or []
     threshold = model.min_topic_words if min_topic_words is None else min_topic_words
-    carried = [id_col, *keep, "has_words"]
     base = messages.select(
         id_col, *keep, message_word_set(text_col, stop_words).alias("words")
     ).repartition(id_col)
-    exploded = base.select(
-        *carried[:-1],
-        (F.size("words") > 0).alias("has_words"),
-        F.explode_outer("words").alias("word"),
-    )
-    weights = model.weights.select("word", "topic", "weight_fp")
+    exploded = base.select(id_col, F.explode("words").alias("word"))
+    lookup = model.lookup
     if model.broadcast_weights:
-        hits = exploded.join(F.broadcast(weights), "word", "left")
+        hits = exploded.join(F.broadcast(lookup), "word")
     else:
-        known = exploded.where(F.col("word").isNotNull()).join(weights, "word", "left")
-        unknown = exploded.where(F.col("word").isNull()).select(
-            *exploded.columns, F.lit(None).cast("string").alias("topic"),
-            F.lit(None).cast("long").alias("weight_fp"),
-        )
-        hits = known.unionByName(unknown).repartition(id_col)
-    scores = hits.groupBy(*carried, "topic").agg(F.sum("weight_fp").alias("score_fp"))
-    by_score = Window.partitionBy(id_col).orderBy(
-        F.col("topic").isNull(), F.desc("score_fp"), F.asc("topic")
-    )
+        hits = exploded.join(lookup, "word").repartition(id_col)
+    scores = hits.groupBy(id_col, "topic_id").agg(F.sum("weight_fp").alias("score_fp"))
+    by_score = Window.partitionBy(id_col).orderBy(F.desc("score_fp"), F.asc("topic_id"))
     ranked = scores.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= top_k)
-    totals = model.totals.select("topic", "word_count")
+    topics = model.topics.select("topic_id", "topic", "word_count")
     if model.broadcast_totals:
-        totals = F.broadcast(totals)
-    sized = ranked.join(totals, "topic", "left").withColumn(
+        topics = F.broadcast(topics)
+    sized = ranked.join(topics, "topic_id", "left").withColumn(
         "eligible", F.coalesce(F.col("word_count") > F.lit(threshold), F.lit(False))
     )
     first_ok = F.min(F.when(F.col("eligible"), F.col("rank"))).over(Window.partitionBy(id_col))
-    chosen = sized.withColumn("first_ok", first_ok).where(
-        (F.col("rank") == F.col("first_ok")) | (F.col("first_ok").isNull() & (F.col("rank") == 1))
+    chosen = (
+        sized.withColumn("first_ok", first_ok)
+        .where((F.col("rank") == F.col("first_ok")) | (F.col("first_ok").isNull() & (F.col("rank") == 1)))
+        .select(id_col, "topic", "rank", "score_fp", (F.col("first_ok").isNotNull()).alias("ok"))
+    )
+    outcome = base.select(id_col, *keep, (F.size("words") > 0).alias("has_words")).join(
+        chosen, id_col, "left"
     )
     status = (
         F.when(~F.col("has_words"), F.lit("no_words"))
-        .when(F.col("topic").isNull(), F.lit("no_candidates"))
-        .when(F.col("first_ok").isNotNull(), F.lit("matched"))
+        .when(F.col("topic").isNull() & F.col("rank").isNull(), F.lit("no_candidates"))
+        .when(F.col("ok"), F.lit("matched"))
         .otherwise(F.lit("below_threshold"))
     )
     matched = F.col("status") == "matched"
@@ -201,7 +194,7 @@ def classify(
         .when(F.col("status") == "no_candidates", F.lit(LABEL_NO_CANDIDATES))
         .otherwise(F.lit(LABEL_BELOW_THRESHOLD))
     )
-    return chosen.withColumn("status", status).select(
+    return outcome.withColumn("status", status).select(
         id_col,
         *keep,
         "status",

@@ -39,14 +39,23 @@ class TopicModel:
 
     ``totals``: (topic, word_count), one row per known topic, zeros kept.
     ``weights``: (word, topic, tf, itf, weight_fp), one row per word in topic.
+    ``topics``: (topic_id, topic, word_count), every topic of the totals or
+    the weights; ids are longs increasing in topic-name order, so ordering
+    by id is ordering by name; ``word_count`` is null for a topic the
+    totals lack.
+    ``lookup``: (word, topic_id, weight_fp), the weights keyed narrowly for
+    the classifier's hot path.
     ``n_topics``: N, the rows of ``totals``.
     ``min_topic_words``: floor of the mean total, the default size threshold.
-    ``broadcast_weights`` / ``broadcast_totals``: whether each table passed
-    its size check and may be broadcast to every task.
+    ``broadcast_weights`` / ``broadcast_totals``: whether the lookup and the
+    topics table passed their size checks and may be broadcast to every
+    task.
     """
 
     totals: DataFrame
     weights: DataFrame
+    topics: DataFrame
+    lookup: DataFrame
     n_topics: int
     min_topic_words: int
     broadcast_weights: bool
@@ -203,16 +212,40 @@ def scalars_from_totals(totals: DataFrame) -> tuple[int, int]:
     return stats.n_topics, stats.min_topic_words
 
 
+def topic_ids(totals: DataFrame, weights: DataFrame) -> DataFrame:
+    """(topic_id, topic, word_count) for every topic of either table.
+
+    The names are range-partitioned by a distributed sort, and each row's
+    id is built from its partition index and its place in the partition, so
+    ids increase in name order without sending the topics to one task.
+    """
+    names = weights.select("topic").unionByName(totals.select("topic")).distinct()
+    ids = names.orderBy("topic").select(F.monotonically_increasing_id().alias("topic_id"), "topic")
+    return ids.join(totals.select("topic", "word_count"), "topic", "left").select(
+        "topic_id", "topic", "word_count"
+    )
+
+
 def model_from_tables(totals: DataFrame, weights: DataFrame, stats: TotalsStats | None = None) -> TopicModel:
-    """Wrap written totals and weights, reading N, W and the size checks once."""
+    """Wrap written totals and weights: read N, W and the size checks once,
+    and write the topic ids and the narrow lookup table."""
     stats = stats or totals_stats(totals)
+    topics = materialize(topic_ids(totals, weights), "topic-ids")
+    topics_small = _size_ok(topics, ["topic"])
+    ids = topics.select("topic", "topic_id")
+    lookup = weights.join(F.broadcast(ids) if topics_small else ids, "topic").select(
+        "word", "topic_id", "weight_fp"
+    )
+    lookup = materialize(lookup, "word-lookup")
     return TopicModel(
         totals=totals,
         weights=weights,
+        topics=topics,
+        lookup=lookup,
         n_topics=stats.n_topics,
         min_topic_words=stats.min_topic_words,
-        broadcast_weights=_size_ok(weights, ["word", "topic"]),
-        broadcast_totals=stats.small,
+        broadcast_weights=_size_ok(lookup, ["word"]),
+        broadcast_totals=topics_small,
     )
 
 
