@@ -20,13 +20,13 @@ status                    meaning
 ========================  ==========================================
 
 Physical plan. When the lookup table passed its size check, it is
-broadcast and the messages are hash-partitioned by id once: the word
-lookup, the per-(message, topic) sums, the top-k window, the pick of the
-first eligible candidate and the join back to the messages all run on that
-one partitioning. When the lookup is too large, it is a shuffle join on the
-word (AQE splits partitions of hot words) and the matches are repartitioned
-by message id once before scoring, so scoring, ranking and the join back
-still need no further shuffle.
+broadcast and the messages' word sets are hash-partitioned by id once: the
+word lookup, the per-(message, topic) sums, the top-k window and the pick
+of the first eligible candidate all run on that one partitioning. When the
+lookup is too large, it is a shuffle join on the word (AQE splits
+partitions of hot words) and the matches are repartitioned by message id
+once before scoring. The ``keep`` columns of the messages are shuffled by
+id on their own, a narrow one-row-per-message exchange.
 """
 
 from __future__ import annotations
@@ -140,31 +140,44 @@ def classify(
     """One row per message: ``id``, ``keep`` columns, status, topic, topic_rank,
     score, label.
 
-    ``messages`` must have a unique ``id_col``. ``min_topic_words`` defaults
-    to the model's floor of the mean topic total.
-
-    The messages are tokenized once and shuffled once, by id. The fan-out of
-    the word lookup carries only (id, topic_id, weight): the per-(message,
-    topic) sums run on two fixed-width keys, and topic ids order like topic
-    names, so ties break by name without touching strings. After the top-k
-    window and the pick of the first eligible candidate, one row per message
-    is left; it is joined back to the shuffled messages (for the ``keep``
-    columns and the messages without candidates) on the same partitioning,
-    so the join adds no shuffle.
+    ``messages`` must have a unique, non-null ``id_col`` (rows with a null
+    id are left out). ``min_topic_words`` defaults to the model's floor of
+    the mean topic total.
+
+    The messages are tokenized once and their word sets shuffled once, by
+    id. Every message flows through the lookup (``explode_outer`` and a left
+    join keep those without words or without known words), and the fan-out
+    carries only fixed-width columns: the per-(message, topic) sums run on
+    (id, has_words, topic_id), and topic ids order like topic names, so
+    ties break by name without touching strings. The top-k window and the
+    pick of the first eligible candidate reuse the same partitioning and
+    leave exactly one row per message; the ``keep`` columns are joined to
+    it by id, one row to one row, so they never ride through the fan-out.
     """
     keep = keep or []
     threshold = model.min_topic_words if min_topic_words is None else min_topic_words
-    base = messages.select(
-        id_col, *keep, message_word_set(text_col, stop_words).alias("words")
-    ).repartition(id_col)
-    exploded = base.select(id_col, F.explode("words").alias("word"))
+    words = (
+        messages.where(F.col(id_col).isNotNull())
+        .select(id_col, message_word_set(text_col, stop_words).alias("words"))
+        .repartition(id_col)
+    )
+    exploded = words.select(
+        id_col, (F.size("words") > 0).alias("has_words"), F.explode_outer("words").alias("word")
+    )
     lookup = model.lookup
     if model.broadcast_weights:
-        hits = exploded.join(F.broadcast(lookup), "word")
+        hits = exploded.join(F.broadcast(lookup), "word", "left")
     else:
-        hits = exploded.join(lookup, "word").repartition(id_col)
-    scores = hits.groupBy(id_col, "topic_id").agg(F.sum("weight_fp").alias("score_fp"))
-    by_score = Window.partitionBy(id_col).orderBy(F.desc("score_fp"), F.asc("topic_id"))
+        known = exploded.where(F.col("word").isNotNull()).join(lookup, "word", "left")
+        unknown = exploded.where(F.col("word").isNull()).select(
+            id_col, "has_words", "word",
+            F.lit(None).cast("long").alias("topic_id"), F.lit(None).cast("long").alias("weight_fp"),
+        )
+        hits = known.unionByName(unknown).repartition(id_col)
+    scores = hits.groupBy(id_col, "has_words", "topic_id").agg(F.sum("weight_fp").alias("score_fp"))
+    by_score = Window.partitionBy(id_col).orderBy(
+        F.col("topic_id").isNull(), F.desc("score_fp"), F.asc("topic_id")
+    )
     ranked = scores.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= top_k)
     topics = model.topics.select("topic_id", "topic", "word_count")
     if model.broadcast_totals:
@@ -173,18 +186,15 @@ def classify(
         "eligible", F.coalesce(F.col("word_count") > F.lit(threshold), F.lit(False))
     )
     first_ok = F.min(F.when(F.col("eligible"), F.col("rank"))).over(Window.partitionBy(id_col))
-    chosen = (
-        sized.withColumn("first_ok", first_ok)
-        .where((F.col("rank") == F.col("first_ok")) | (F.col("first_ok").isNull() & (F.col("rank") == 1)))
-        .select(id_col, "topic", "rank", "score_fp", (F.col("first_ok").isNotNull()).alias("ok"))
-    )
-    outcome = base.select(id_col, *keep, (F.size("words") > 0).alias("has_words")).join(
-        chosen, id_col, "left"
+    outcome = sized.withColumn("first_ok", first_ok).where(
+        (F.col("rank") == F.col("first_ok")) | (F.col("first_ok").isNull() & (F.col("rank") == 1))
     )
+    if keep:
+        outcome = messages.select(id_col, *keep).join(outcome, id_col)
     status = (
         F.when(~F.col("has_words"), F.lit("no_words"))
-        .when(F.col("topic").isNull() & F.col("rank").isNull(), F.lit("no_candidates"))
-        .when(F.col("ok"), F.lit("matched"))
+        .when(F.col("topic_id").isNull(), F.lit("no_candidates"))
+        .when(F.col("first_ok").isNotNull(), F.lit("matched"))
         .otherwise(F.lit("below_threshold"))
     )
     matched = F.col("status") == "matched"

@@ -208,8 +208,11 @@ def totals_stats(totals: DataFrame) -> TotalsStats:
 
 def scalars_from_totals(totals: DataFrame) -> tuple[int, int]:
     """N (rows of the totals) and W (floor of their mean word_count)."""
-    stats = totals_stats(totals)
-    return stats.n_topics, stats.min_topic_words
+    row = totals.agg(
+        F.count("*").alias("n"), F.sum("word_count").cast("long").alias("s")
+    ).first()
+    n, s = row["n"], row["s"] or 0
+    return n, (s // n if n else 0)
 
 
 def topic_ids(totals: DataFrame, weights: DataFrame) -> DataFrame:
