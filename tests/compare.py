@@ -1,4 +1,4 @@
-"""Comparing a Spark result with rows from reference SQL run in DuckDB."""
+"""Comparing a Spark result with rows from equivalent SQL run in DuckDB."""
 
 from __future__ import annotations
 

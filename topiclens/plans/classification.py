@@ -179,7 +179,7 @@ def holdout_topic_accuracy(spark: SparkSession, data_dir: str, folds: int = 7) -
     )
 
 
-# Reference SQL (DuckDB) for the classification queries, over the input
+# Equivalent SQL (DuckDB) for the classification queries, over the input
 # tables registered as views under their names.
 
 MESSAGE_WORDS_CTE = r"""

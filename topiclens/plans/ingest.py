@@ -84,7 +84,7 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.read_feed(spark, path)
 
 
-# Reference SQL (DuckDB) for the ingest queries, over the input tables
+# Equivalent SQL (DuckDB) for the ingest queries, over the input tables
 # registered as views under their names. json_keys() is null for text that
 # is not a JSON object, so it marks the lines that parse.
 

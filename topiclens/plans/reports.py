@@ -71,7 +71,7 @@ def archive_replay_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return R.zero_fill_topics(model.totals.select("topic"), R.topic_message_counts(classified))
 
 
-# Reference SQL (DuckDB) for the reports, over the input tables registered
+# Equivalent SQL (DuckDB) for the reports, over the input tables registered
 # as views under their names.
 
 _COUNTS_CTES = "WITH " + TRAINED_MODEL_CTES + "," + CLASSIFIED_CTES + """,

@@ -171,7 +171,7 @@ def publish_leaderboard(spark: SparkSession, data_dir: str, top_n: int = R.DEFAU
     return decode_leaderboard(written)
 
 
-# Reference SQL (DuckDB) for the stored-table queries, over the input tables
+# Equivalent SQL (DuckDB) for the stored-table queries, over the input tables
 # registered as views under their names.
 
 _ENTRIES_CTE = """

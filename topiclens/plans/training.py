@@ -167,7 +167,7 @@ def topic_signature_words(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     )
 
 
-# Reference SQL (DuckDB) for the training queries, over the input tables
+# Equivalent SQL (DuckDB) for the training queries, over the input tables
 # registered as views under their names. It states the results
 # independently of the Spark plans above, so tests can compare the two.
 
