@@ -235,3 +235,18 @@ def test_retrain_upsert_replaces_whole_words(spark, corpus, model, scratch):
     assert entries["launch"] == {"space": pytest.approx(1 / 3)}
     for word in ("café", "crater", "orbit", "pasta", "rocket", "sauce", "today"):
         assert set(entries[word]) == {t for (w, t) in EXPECTED_TF if w == word}
+
+
+@pytest.mark.parametrize("parts", [1, 3, 16])
+def test_results_do_not_depend_on_partitioning(spark, messages, model, parts):
+    spread = messages.repartition(parts)
+    want = sorted(tuple(r) for r in C.classify(messages, model, STOPS, 2, 2, id_col="message_id").collect())
+    got = sorted(tuple(r) for r in C.classify(spread, model, STOPS, 2, 2, id_col="message_id").collect())
+    assert got == want
+
+
+def test_one_row_per_message_and_counts_add_up(spark, messages, model):
+    out = C.classify(messages, model, STOPS, 2, 2, id_col="message_id")
+    assert out.count() == messages.count() == out.select("message_id").distinct().count()
+    counts = R.topic_message_counts(out)
+    assert sum(r.n_messages for r in counts.collect()) == out.where("status = 'matched'").count()
