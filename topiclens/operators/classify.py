@@ -48,6 +48,17 @@ STATUSES = ["no_words", "no_candidates", "matched", "below_threshold"]
 DEFAULT_TOP_K = 3
 
 
+def fan_out_partitions(df: DataFrame) -> int:
+    """Partitions for a shuffle whose output fans out many times over.
+
+    The word sets are small and the lookup multiplies them by the number of
+    topics per word, so sizing by the shuffled bytes (as adaptive
+    coalescing does) would leave too few tasks. The session's shuffle
+    partition count, set for the cluster, is used instead.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def report_score(score_fp: str = "score_fp"):
     """An integer score as a double rounded to 9 decimals."""
     return F.round(F.col(score_fp) / F.lit(float(SCORE_SCALE)), 9)
@@ -81,7 +92,7 @@ def topic_scores(words: DataFrame, model: TopicModel, id_col: str = "record_id")
     """
     hits = lookup_words(words, model, id_col)
     if not model.broadcast_weights:
-        hits = hits.repartition(id_col)
+        hits = hits.repartition(fan_out_partitions(words), id_col)
     return hits.groupBy(id_col, "topic").agg(F.sum("weight_fp").alias("score_fp"))
 
 
@@ -159,7 +170,7 @@ def classify(
     words = (
         messages.where(F.col(id_col).isNotNull())
         .select(id_col, message_word_set(text_col, stop_words).alias("words"))
-        .repartition(id_col)
+        .repartition(fan_out_partitions(messages), id_col)
     )
     exploded = words.select(
         id_col, (F.size("words") > 0).alias("has_words"), F.explode_outer("words").alias("word")
@@ -173,7 +184,7 @@ def classify(
             id_col, "has_words", "word",
             F.lit(None).cast("long").alias("topic_id"), F.lit(None).cast("long").alias("weight_fp"),
         )
-        hits = known.unionByName(unknown).repartition(id_col)
+        hits = known.unionByName(unknown).repartition(fan_out_partitions(messages), id_col)
     scores = hits.groupBy(id_col, "has_words", "topic_id").agg(F.sum("weight_fp").alias("score_fp"))
     by_score = Window.partitionBy(id_col).orderBy(
         F.col("topic_id").isNull(), F.desc("score_fp"), F.asc("topic_id")
