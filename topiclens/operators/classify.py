@@ -147,10 +147,14 @@ def classify(
     id_col: str = "record_id",
     text_col: str = "text",
     keep: list[str] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per message: ``id``, ``keep`` columns, status, topic, topic_rank,
     score, label.
 
+    ``partitions`` sets the width of the fan-out stage; by default the
+    session's shuffle partition count.
+
     ``messages`` must have a unique, non-null ``id_col`` (rows with a null
     id are left out). ``min_topic_words`` defaults to the model's floor of
     the mean topic total.
@@ -167,10 +171,11 @@ def classify(
     """
     keep = keep or []
     threshold = model.min_topic_words if min_topic_words is None else min_topic_words
+    width = partitions or fan_out_partitions(messages)
     words = (
         messages.where(F.col(id_col).isNotNull())
         .select(id_col, message_word_set(text_col, stop_words).alias("words"))
-        .repartition(fan_out_partitions(messages), id_col)
+        .repartition(width, id_col)
     )
     exploded = words.select(
         id_col, (F.size("words") > 0).alias("has_words"), F.explode_outer("words").alias("word")
@@ -184,7 +189,7 @@ def classify(
             id_col, "has_words", "word",
             F.lit(None).cast("long").alias("topic_id"), F.lit(None).cast("long").alias("weight_fp"),
         )
-        hits = known.unionByName(unknown).repartition(fan_out_partitions(messages), id_col)
+        hits = known.unionByName(unknown).repartition(width, id_col)
     scores = hits.groupBy(id_col, "has_words", "topic_id").agg(F.sum("weight_fp").alias("score_fp"))
     by_score = Window.partitionBy(id_col).orderBy(
         F.col("topic_id").isNull(), F.desc("score_fp"), F.asc("topic_id")

@@ -77,9 +77,12 @@ class LiveClassifier:
     top_k: int = C.DEFAULT_TOP_K
 
     def classify(self, batch: DataFrame) -> DataFrame:
+        """Classify one micro-batch, its fan-out spread once over the
+        cluster's cores (a micro-batch is small next to a batch job)."""
         return C.classify(
             batch, self.model, self.stop_words, self.top_k,
             keep=["message_id", "author", "user_id"],
+            partitions=batch.sparkSession.sparkContext.defaultParallelism,
         )
 
 
