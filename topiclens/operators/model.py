@@ -256,22 +256,38 @@ def build_topic_model(corpus: DataFrame, stop_words: list[str]) -> TopicModel:
     """Train a model from a corpus ``(topic, body)``.
 
     Plan: one tokenizing pass with partial aggregation to (word, topic)
-    counts, written once; totals from the counts; one shuffle by word to
-    compute each word's topic count and topic order. The weights are
-    written so that classification reads a fixed snapshot of known size.
+    counts, written once; totals from the counts, numbered in topic-name
+    order as they are written; one shuffle by word to compute each word's
+    topic count and topic order. The weights carry the topic ids, so the
+    classifier's narrow lookup is a column-pruned read of the weights.
     """
     counts_all = materialize(counts_with_topics(corpus, stop_words), "word-topic-counts")
-    totals = materialize(topic_totals_from_counts(counts_all), "topic-totals")
+    totals = materialize(
+        topic_totals_from_counts(counts_all)
+        .orderBy("topic")
+        .select("topic", "word_count", F.monotonically_increasing_id().alias("topic_id")),
+        "topic-totals",
+    )
     stats = totals_stats(totals)
     n_topics, totals_small = stats.n_topics, stats.small
     counts = counts_all.where(F.col("word").isNotNull())
+    right = F.broadcast(totals) if totals_small else totals
     weights = (
-        term_frequency(attach_topic_totals(counts, totals, totals_small))
+        term_frequency(counts.join(right, "topic"))
         .withColumn("n_topics", F.count("*").over(_by_word()))
         .withColumn("itf", F.log(F.lit(float(n_topics)) / F.col("n_topics")))
         .withColumn("word_rank", F.row_number().over(_by_word_ranked()).cast("int"))
         .withColumn("weight_fp", weight_fp())
-        .select("word", "topic", "n", "tf", "itf", "word_rank", "weight_fp")
+        .select("word", "topic", "n", "tf", "itf", "word_rank", "weight_fp", "topic_id")
     )
     weights = materialize(weights, "word-weights")
-    return model_from_tables(totals, weights, stats)
+    return TopicModel(
+        totals=totals.select("topic", "word_count"),
+        weights=weights,
+        topics=totals.select("topic_id", "topic", "word_count"),
+        lookup=weights.select("word", "topic_id", "weight_fp"),
+        n_topics=n_topics,
+        min_topic_words=stats.min_topic_words,
+        broadcast_weights=_size_ok(weights, ["word"]),
+        broadcast_totals=totals_small,
+    )
