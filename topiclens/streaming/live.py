@@ -187,7 +187,8 @@ def stream_leaderboard(stream: DataFrame, live: LiveClassifier, board: DataFrame
     """
     spark = stream.sparkSession
     initial = f"{boards}_initial"
-    board.select("category", "content").write.mode("overwrite").parquet(initial)
+    # Kept from the first run: a restart finds it and must not replace it.
+    board.select("category", "content").write.mode("ignore").parquet(initial)
 
     def publish(snapshot: DataFrame, batch_id: int) -> None:
         prev = _previous_state(spark, boards, batch_id, "category string, content string")
