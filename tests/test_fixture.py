@@ -8,6 +8,7 @@ corpus and messages are made up for the test.
 
 from __future__ import annotations
 
+import dataclasses
 import math
 
 import pytest
@@ -250,3 +251,14 @@ def test_one_row_per_message_and_counts_add_up(spark, messages, model):
     assert out.count() == messages.count() == out.select("message_id").distinct().count()
     counts = R.topic_message_counts(out)
     assert sum(r.n_messages for r in counts.collect()) == out.where("status = 'matched'").count()
+
+
+def test_shuffle_join_path_gives_the_same_outcomes(spark, messages, model):
+    # The path taken when the lookup or the topics fail their size check.
+    unbroadcast = dataclasses.replace(model, broadcast_weights=False, broadcast_totals=False)
+    got = _classified(messages, unbroadcast, top_k=2, min_topic_words=2)
+    for mid, (status, topic, rank, score) in EXPECTED_OUTCOMES.items():
+        r = got[mid]
+        assert (r.status, r.topic, r.topic_rank) == (status, topic, rank), mid
+        if score is not None:
+            assert r.score == pytest.approx(score, abs=1e-9)
