@@ -262,3 +262,16 @@ def test_shuffle_join_path_gives_the_same_outcomes(spark, messages, model):
         assert (r.status, r.topic, r.topic_rank) == (status, topic, rank), mid
         if score is not None:
             assert r.score == pytest.approx(score, abs=1e-9)
+
+
+def test_model_too_large_to_broadcast(spark, corpus, messages, monkeypatch):
+    # A zero bound makes every size check fail, so training and
+    # classification plan shuffle joins throughout.
+    monkeypatch.setattr(M, "BROADCAST_MAX_ROWS", 0)
+    big = M.build_topic_model(corpus, STOPS)
+    assert not big.broadcast_weights and not big.broadcast_totals
+    assert {r.topic: r.word_count for r in big.totals.collect()} == {"space": 8, "food": 6, "tiny": 2, "empty": 0}
+    got = _classified(messages, big, top_k=2, min_topic_words=2)
+    assert {m: (r.status, r.topic) for m, r in got.items()} == {
+        m: (e[0], e[1]) for m, e in EXPECTED_OUTCOMES.items()
+    }
