@@ -36,3 +36,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = large.join(low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         star = materialize(small.union(low).distinct(), "edges")
     return star.select(F.col("a").alias("node"), F.col("b").alias("component")).union(star.select("b", "b").distinct())
+
+
+def label_members(members: DataFrame, edges: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
+    """Add ``component_id`` and ``n_links`` to rows that each stand at a ``node``, and drop the node.
+
+    ``component_id`` is the smallest id over all rows of all nodes connected
+    by ``edges`` (a, b). ``links`` (node, links) counts the rows at other
+    nodes a node is linked with directly; rows at the same node are linked
+    too. A row whose node is null stands alone.
+    """
+    roots = connected_components(edges)
+    whole = members.join(roots, "node", "left").withColumn("root", F.coalesce("component", "node")).drop("component")
+    names = whole.where("root IS NOT NULL").groupBy("root").agg(F.min(id_column).alias("component_id"))
+    counts = members.where("node IS NOT NULL").groupBy("node").agg((F.count("*") - 1).alias("copies"))
+    links = counts.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    links = links.select("node", (F.col("copies") + F.coalesce("links", F.lit(0))).cast("long").alias("n_links"))
+    return whole.join(names, "root", "left").join(links, "node", "left").select(
+        *[c for c in members.columns if c != "node"],
+        F.coalesce("component_id", id_column).alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )

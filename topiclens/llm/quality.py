@@ -21,7 +21,7 @@ from topiclens.plans.inputs import table
 
 BUCKETS = 1 << 16
 GRAM_BYTES = 4
-MIN_LOG_RATIO = -0.15  # mean per n-gram; texts below it are rejected
+MIN_LOG_RATIO = -0.25  # mean per n-gram; texts below it are rejected
 SMOOTHING = 20  # added to each bucket's raw count
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
