@@ -88,10 +88,14 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 150, size: int = 8,
     whole = data.tobytes()
     vocabulary = pa.array([whole[words.start[i] : words.end[i]] for i in at.tolist()], pa.binary()).cast(pa.string())
     _, vocabulary_bounds, found = _grams(*buffers(vocabulary))
-    position = np.concatenate([np.flatnonzero(valid) for _, valid in found])
+    # the n-grams of each distinct word, word after word
+    owner = np.concatenate([np.searchsorted(vocabulary_bounds, np.flatnonzero(v), "right").astype(np.int32) - 1 for _, v in found])
     gram = np.concatenate([bucket[valid] for bucket, valid in found])
-    owner = np.searchsorted(vocabulary_bounds, position, "right") - 1
-    share = 1.0 / np.maximum(np.bincount(owner, minlength=len(at)), 1)
+    order = np.argsort(owner, kind="stable")
+    gram, grams = gram[order], np.bincount(owner, minlength=len(at))
+    begin = np.cumsum(grams) - grams
+    del whole, vocabulary, found, owner, order
+    parts = [slice(a, a + (1 << 16)) for a in range(0, len(at), 1 << 16)]  # distinct words that are worked on at once
 
     full = words.per_text > 0
     y = toxic.astype(np.float64)
@@ -103,7 +107,7 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 150, size: int = 8,
     for step in range(1, rounds + 1):
         vector, margin, bias = parameters
         value = (vector * margin).sum(1)
-        by_word = np.bincount(owner, value[gram], len(at)) * share
+        by_word = np.concatenate([np.add.reduceat(value[_grams_of(gram, begin, grams, p)], begin[p] - begin[p][0]) for p in parts]) / grams
         if step <= rounds // 3:
             mean = np.bincount(text, by_word[ids], len(y)) / np.maximum(words.per_text, 1)
             slope = _slope(mean + bias, y, weight)
@@ -119,7 +123,7 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 150, size: int = 8,
             start = run - first[of] + words.first[of]
             member = np.repeat(start, length[of]) + np.concatenate([np.arange(n) for n in length[of]])
             on_word = np.bincount(ids[member], np.repeat(slope[of] / length[of], length[of]) * fresh[member], len(at))
-        on_gram = np.bincount(gram, (on_word * share)[owner], BUCKETS)
+        on_gram = sum(np.bincount(_grams_of(gram, begin, grams, p), np.repeat((on_word / grams)[p], grams[p]), BUCKETS) for p in parts)
         slopes = [on_gram[:, None] * margin, (on_gram[:, None] * vector).sum(0), np.array([slope.sum()])]
         for p, (m, v), g in zip(parameters, moments, slopes, strict=True):
             m += 0.1 * (g - m)
@@ -128,6 +132,11 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 150, size: int = 8,
     return Model((parameters[0] * parameters[1]).sum(1).astype(np.float32), float(parameters[2][0]))
 
 
+def _grams_of(gram: np.ndarray, begin: np.ndarray, grams: np.ndarray, words: slice) -> np.ndarray:
+    """The n-grams of some distinct words."""
+    return gram[begin[words][0] : begin[words][-1] + grams[words][-1]]
+
+
 def _slope(margin: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - y) * weight
 
