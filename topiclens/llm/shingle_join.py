@@ -33,7 +33,7 @@ from topiclens.plans.inputs import table
 
 SHINGLE = 4
 PERCENT = 85
-MIN_ELEMENTS = 3  # of a signature, unless nothing else is left
+MIN_ELEMENTS = 2  # of a signature, unless nothing else is left
 DEALS = 5
 BLOCK_ELEMENTS = 400_000  # shingles in a block of sets that are compared with one another
 BROADCAST_ROWS = 4_000_000
@@ -102,7 +102,7 @@ def signatures(sets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
             if not len(left):
                 break
             needed = differ[left] // 2 + 1
-            spare = needed // 4
+            spare = (needed + 4) // 10
             groups = needed + spare
             n = size[left]
             first = np.cumsum(groups * 3) - groups * 3
