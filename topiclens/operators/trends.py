@@ -96,14 +96,15 @@ def top_authors_from_counts(counts: DataFrame, k: int = DEFAULT_TOP_AUTHORS) ->
     )
 
 
-def approx_distinct_authors(classified: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_authors(classified: DataFrame, precision: int = 14) -> DataFrame:
     """(topic, n_authors): HyperLogLog estimate of distinct accounts per topic.
 
     Sketches merge across tasks, so the cost per topic is a fixed-size
-    register array however many messages the topic holds.
+    register array (2**precision registers) however many messages the topic
+    holds; small topics are counted almost exactly.
     """
     return (
         classified.where(F.col("status") == "matched")
         .groupBy("topic")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("n_authors"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)).cast("double").alias("n_authors"))
     )

@@ -33,7 +33,8 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, sinks and checkpoints.
 
     Read from ``spark.checkpoint.dir``; when the session has none (a local
-    run), a fresh folder is made and registered as the checkpoint folder.
+    run), a fresh folder is made and registered as the checkpoint folder. On a
+    cluster that would scatter tables over local disks, so it is an error there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -41,6 +42,8 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="topiclens-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

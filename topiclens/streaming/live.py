@@ -127,12 +127,18 @@ def stream_classify(stream: DataFrame, live: LiveClassifier, sink: str, checkpoi
 
 
 def _previous_state(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame | None:
+    """The snapshot of the batch before; only the first batch starts without one.
+
+    A later batch whose snapshot is gone must not count from zero again, so
+    it stops the stream.
+    """
     if batch_id == 0:
         return None
+    path = batch_path(root, batch_id - 1)
     try:
-        return spark.read.schema(schema).parquet(batch_path(root, batch_id - 1))
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        raise RuntimeError(f"the state of batch {batch_id - 1} is missing at {path}; restore it or start anew") from missing
 
 
 _COUNTS_SCHEMA = "topic string, n_messages long"
