@@ -13,6 +13,8 @@ import math
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from topiclens.functions.codec import encode_word_model
 from topiclens.operators import classify as C
 from topiclens.operators import model as M
@@ -264,6 +266,30 @@ def test_shuffle_join_path_gives_the_same_outcomes(spark, messages, model):
             assert r.score == pytest.approx(score, abs=1e-9)
 
 
+def test_words_with_many_matches_are_split_over_tasks(spark):
+    # One word is in every message and in many topics; the model joins by shuffle.
+    rows = [(i, f"common rare{i % 7}") for i in range(400)]
+    messages = spark.createDataFrame(rows, "message_id long, text string")
+    corpus = spark.createDataFrame(
+        [(f"t{t:02d}", f"common rare{t % 7} filler{t}") for t in range(30)] + [("quiet", "nothing")], "topic string, body string"
+    )
+    model = M.build_topic_model(corpus, STOPS)
+    big = dataclasses.replace(model, broadcast_weights=False, broadcast_totals=False)
+    exploded = C.message_words(messages, STOPS, "message_id").select("message_id", F.explode("words").alias("word"))
+    splits = {r.word: r.splits for r in C.heavy_words(exploded, model.lookup, 8).collect()}
+    assert splits["common"] > 1 and len(splits) < 8
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        split = C.classify(messages, big, STOPS, 3, 0, id_col="message_id")
+        plan = split._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin [word" in plan or "ShuffledHashJoin [word" in plan
+        got = sorted(tuple(r) for r in split.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert got == sorted(tuple(r) for r in C.classify(messages, model, STOPS, 3, 0, id_col="message_id").collect())
+    assert len(got) == 400
+
+
 def test_model_too_large_to_broadcast(spark, corpus, messages, monkeypatch):
     # A zero bound makes every size check fail, so training and
     # classification plan shuffle joins throughout.

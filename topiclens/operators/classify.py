@@ -23,9 +23,9 @@ Physical plan. When the lookup table passed its size check, it is
 broadcast and the messages' word sets are hash-partitioned by id once: the
 word lookup, the per-(message, topic) sums, the top-k window and the pick
 of the first eligible candidate all run on that one partitioning. When the
-lookup is too large, it is a shuffle join on the word (AQE splits
-partitions of hot words) and the matches are repartitioned by message id
-once before scoring. The ``keep`` columns of the messages are shuffled by
+lookup is too large, the word sets are stored once and joined by a shuffle
+on the word, with the words that make the most matches split over several
+tasks; the matches are then repartitioned by message id before scoring. The ``keep`` columns of the messages are shuffled by
 id on their own, a narrow one-row-per-message exchange.
 """
 
@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topiclens.functions.text import message_word_set
+from topiclens.operators.materialize import materialize
 from topiclens.operators.model import SCORE_SCALE, TopicModel
 
 # Labels of the four outcomes in the classifier's original string form:
@@ -138,6 +139,40 @@ def first_eligible_topic(sized: DataFrame, id_col: str = "record_id") -> DataFra
     )
 
 
+def heavy_words(exploded: DataFrame, lookup: DataFrame, parts: int) -> DataFrame:
+    """(word, splits): words whose matches exceed one of ``parts`` equal shares.
+
+    A word makes as many matches as messages with it times topics with it;
+    ``splits`` is that number in shares, rounded up. Fewer than ``parts``
+    words can exceed a share, so the result is always safe to broadcast.
+    """
+    messages = exploded.where("word IS NOT NULL").groupBy("word").agg(F.count("*").alias("n_messages"))
+    topics = lookup.groupBy("word").agg(F.count("*").alias("n_topics"))
+    matches = materialize(
+        messages.join(topics, "word").select("word", (F.col("n_messages") * F.col("n_topics")).alias("matches")),
+        "word_matches",
+    )
+    share = (matches.agg(F.sum("matches")).first()[0] or 0) / parts
+    return matches.where(F.col("matches") > share).select(
+        "word", F.ceil(F.col("matches") / F.lit(share)).cast("int").alias("splits")
+    )
+
+
+def _shuffled_hits(exploded: DataFrame, lookup: DataFrame, id_col: str, width: int) -> DataFrame:
+    """The left join of message words with the lookup as a shuffle on the word.
+
+    Heavy words are split: their message rows are dealt over several parts
+    by id, and their lookup rows are repeated once per part. Rows without a
+    word are dealt the same way, as they match nothing.
+    """
+    heavy = F.broadcast(heavy_words(exploded, lookup, width))
+    splits = F.when(F.col("word").isNull(), F.lit(width)).otherwise(F.coalesce("splits", F.lit(1)))
+    dealt = exploded.join(heavy, "word", "left").withColumn("part", F.pmod(F.xxhash64(id_col), splits).cast("int"))
+    parts = F.explode(F.sequence(F.lit(0), F.coalesce("splits", F.lit(1)) - 1))
+    repeated = lookup.join(heavy, "word", "left").withColumn("part", parts).drop("splits")
+    return dealt.drop("splits").join(repeated, ["word", "part"], "left").repartition(width, id_col)
+
+
 def classify(
     messages: DataFrame,
     model: TopicModel,
@@ -180,16 +215,10 @@ def classify(
     exploded = words.select(
         id_col, (F.size("words") > 0).alias("has_words"), F.explode_outer("words").alias("word")
     )
-    lookup = model.lookup
     if model.broadcast_weights:
-        hits = exploded.join(F.broadcast(lookup), "word", "left")
+        hits = exploded.join(F.broadcast(model.lookup), "word", "left")
     else:
-        known = exploded.where(F.col("word").isNotNull()).join(lookup, "word", "left")
-        unknown = exploded.where(F.col("word").isNull()).select(
-            id_col, "has_words", "word",
-            F.lit(None).cast("long").alias("topic_id"), F.lit(None).cast("long").alias("weight_fp"),
-        )
-        hits = known.unionByName(unknown).repartition(width, id_col)
+        hits = _shuffled_hits(materialize(exploded, "message_words"), model.lookup, id_col, width)
     scores = hits.groupBy(id_col, "has_words", "topic_id").agg(F.sum("weight_fp").alias("score_fp"))
     by_score = Window.partitionBy(id_col).orderBy(
         F.col("topic_id").isNull(), F.desc("score_fp"), F.asc("topic_id")
