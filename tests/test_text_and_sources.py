@@ -108,6 +108,16 @@ def test_compressed_corpus_gives_the_same_rows(spark, scratch):
     assert sorted(want * copies) == got
 
 
+def test_only_lines_that_are_one_object_are_rows(spark, scratch):
+    # Deliberately corrupted lines, made up for the test.
+    good = json.dumps({"subreddit": "a", "body": "kept"})
+    lines = [good, good + " junk", good + good, good + ", " + good, "[" + good + "]", good.replace('"', "'"), "null", "5", "  "]
+    _write(os.path.join(scratch, "dump.json"), lines)
+    table = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "n int, line string")
+    assert [tuple(r) for r in CS.parse_corpus_lines(table).collect()] == [(0, "a", "kept")]
+    assert [(r.subreddit, r.body) for r in CS.scan_json_corpus(spark, scratch).collect()] == [("a", "kept")]
+
+
 def test_union_keeps_duplicates_and_aligns_by_name(spark):
     comments = spark.createDataFrame(
         [("a", "same", 1), ("b", "other", 2)], "subreddit string, body string, score int"
