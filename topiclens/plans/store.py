@@ -18,7 +18,7 @@ from topiclens.operators import model as M
 from topiclens.operators import trends as R
 from topiclens.plans.classification import CLASSIFIED_CTES, STORED_MODEL_CTES, classified_with_stored_model
 from topiclens.plans.training import STOP_WORDS_CTE as STOP_WORDS_CTE_REF, TRAINED_MODEL_CTES
-from topiclens.plans.inputs import stop_words, table
+from topiclens.plans.inputs import comments_corpus, stop_words, table
 from topiclens.operators.materialize import materialize
 from topiclens.session import fresh_path
 from topiclens.sources import tables as S
@@ -61,7 +61,8 @@ def _new_model(spark: SparkSession, data_dir: str) -> M.TopicModel:
 
 def upsert_topic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored totals merged with totals retrained on the comments."""
-    new = S.totals_to_stored(_new_model(spark, data_dir).totals)
+    totals = M.topic_token_totals(comments_corpus(spark, data_dir), stop_words(spark, data_dir))
+    new = materialize(S.totals_to_stored(totals), "new-totals")
     merged = S.upsert_topic_totals(table(spark, data_dir, "topic_totals"), new)
     return S.write_table(merged, fresh_path(spark, "topic_totals"))
 
@@ -165,7 +166,7 @@ def publish_leaderboard(spark: SparkSession, data_dir: str, top_n: int = R.DEFAU
     """(category, position, topic, n_messages): the leaderboard table after
     replacing the live board with the current top topics."""
     top = R.top_n_topics(stored_topic_counts(spark, data_dir), top_n)
-    row = encode_leaderboard(top, R.LIVE_BOARD)
+    row = materialize(encode_leaderboard(top, R.LIVE_BOARD), "board-row")
     board = S.upsert_board(table(spark, data_dir, "leaderboard"), row)
     written = S.write_table(board, fresh_path(spark, "leaderboard"))
     return decode_leaderboard(written)
