@@ -10,7 +10,10 @@ import re
 import numpy as np
 import pytest
 
-from topiclens.llm import backoff_model, byte_bpe, components, packing, personal_data, quality, secrets, shingle_join, token_files, vector_dedup
+from topiclens.llm import (
+    backoff_model, byte_bpe, components, packing, personal_data, quality, secrets, shingle_join, token_files, toxicity, vector_dedup,
+)
+from topiclens.llm.sampled_fit import fit_in_task
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -139,3 +142,17 @@ def test_backoff_model_knows_its_words(spark):
     scored = {r.doc_id: r for r in backoff_model.score(tries, terms, numbers).collect()}
     assert numbers["N"] == 17 and scored[0].n_known == 3 and scored[1].n_known == 1 and scored[2].n_tokens == 1
     assert all(r.score < 0 for r in scored.values())
+
+
+def test_models_fit_in_a_task_see_the_whole_sample_in_order(spark):
+    rows = spark.createDataFrame([(i, f"text {i}") for i in range(50)], "n long, text string")
+    parts = [rows.where(f"n % 2 = {k}").orderBy("n").limit(20) for k in (1, 0)]
+    seen = fit_in_task(parts, lambda sample: sample["n"].to_pylist())
+    assert seen == [*range(1, 41, 2), *range(0, 40, 2)]
+    assert fit_in_task([rows.where("n < 0")], lambda sample: sample.num_rows) == 0
+
+
+def test_without_labels_nothing_is_toxic(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert all(r.score < toxicity.THRESHOLD for r in toxicity.score_texts(docs, model).collect())

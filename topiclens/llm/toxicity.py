@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topiclens.llm.labels import join_labels
+from topiclens.llm.sampled_fit import fit_in_task
 from topiclens.llm.words import _LOWER, _SPACE, Words, buffers, find_words, steps
 from topiclens.plans.inputs import table
 
@@ -80,10 +81,13 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 150, size: int = 8,
     The first third of the rounds averages whole texts, to find toxic words
     at all; the rest average each text's most toxic passage. ``TOXIC_WEIGHT``
     is the toxic class's share of the loss, however many texts it has. The sum of both classes' softmax gradients is zero, so
-    one margin vector stands for the two rows of the softmax.
+    one margin vector stands for the two rows of the softmax. Without a word
+    or a toxic text to learn from, the model calls nothing toxic.
     """
     data, bounds = buffers(texts)
     words = find_words(data, bounds, lower=True)
+    if not len(words.hash) or not toxic.any():
+        return Model(np.zeros(BUCKETS, np.float32), -30.0)
     _, at, ids = np.unique(words.hash, return_index=True, return_inverse=True)
     whole = data.tobytes()
     vocabulary = pa.array([whole[words.start[i] : words.end[i]] for i in at.tolist()], pa.binary()).cast(pa.string())
@@ -164,9 +168,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Train on at most ``SAMPLE`` toxic and as many other labelled texts, picked by a hash of the text."""
     known = join_labels(docs.select("doc_id", "text"), labels, "toxic", "inner")
     known = known.where(F.octet_length("text").between(1, SAMPLE_BYTES)).select("text", "toxic")
-    picks = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("text"), "text").limit(SAMPLE).toArrow() for c in (0, 1)]
-    sample = pa.concat_tables(picks).combine_chunks()
-    return train(pa.concat_arrays(sample["text"].chunks) if len(sample) else pa.array([], pa.string()), sample["toxic"].to_numpy())
+    picks = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("text"), "text").limit(SAMPLE) for c in (0, 1)]
+    return fit_in_task(picks, lambda sample: train(sample["text"], sample["toxic"].to_numpy()))
 
 
 def score_texts(docs: DataFrame, model: Model, column: str = "score") -> DataFrame:
