@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from topiclens.llm.sampled_fit import fit_in_task, hashed_sample
 from topiclens.llm.words import Words, buffers, count_per_text, find_words, mix, steps
 from topiclens.plans.inputs import table
 
@@ -208,8 +209,8 @@ def fit(docs: DataFrame) -> Field:
     """Train the field on at most ``SAMPLE`` texts with pattern matches and as many without, picked by a hash."""
     texts = docs.select("text").where(F.octet_length("text").between(1, SAMPLE_BYTES))
     hit = F.col("text").rlike(_ANY)
-    picked = [texts.where(c).orderBy(F.xxhash64("text"), "text").limit(SAMPLE).toArrow()["text"] for c in (hit, ~hit)]
-    return train(pa.concat_arrays([c for p in picked for c in p.chunks] or [pa.array([], pa.string())]))
+    picked = [hashed_sample(texts, c, SAMPLE) for c in (hit, ~hit)]
+    return fit_in_task(picked, lambda sample: train(sample["text"]))
 
 
 def scan(docs: DataFrame, field: Field) -> DataFrame:

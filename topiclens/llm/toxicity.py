@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topiclens.llm.labels import join_labels
-from topiclens.llm.sampled_fit import fit_in_task
+from topiclens.llm.sampled_fit import fit_in_task, hashed_sample
 from topiclens.llm.words import _LOWER, _SPACE, Words, buffers, find_words, steps
 from topiclens.plans.inputs import table
 
@@ -168,7 +168,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Train on at most ``SAMPLE`` toxic and as many other labelled texts, picked by a hash of the text."""
     known = join_labels(docs.select("doc_id", "text"), labels, "toxic", "inner")
     known = known.where(F.octet_length("text").between(1, SAMPLE_BYTES)).select("text", "toxic")
-    picks = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("text"), "text").limit(SAMPLE) for c in (0, 1)]
+    picks = [hashed_sample(known, F.col("toxic") == c, SAMPLE) for c in (0, 1)]
     return fit_in_task(picks, lambda sample: train(sample["text"], sample["toxic"].to_numpy()))
 
 
