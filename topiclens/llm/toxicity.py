@@ -56,6 +56,14 @@ def _grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return padded[:n], bounds, found
 
 
+def _word_grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram buckets of each word, word after word, and how many each has."""
+    _, bounds, found = _grams(*buffers(vocabulary.cast(pa.string())))
+    owner = np.concatenate([np.searchsorted(bounds, np.flatnonzero(v), "right").astype(np.int32) - 1 for _, v in found])
+    gram = np.concatenate([bucket[valid] for bucket, valid in found])
+    return gram[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(vocabulary))
+
+
 def _fresh(words: Words) -> np.ndarray:
     """Which words differ from the one before; a word said over and over counts once."""
     fresh = np.ones(len(words.hash), bool)
@@ -63,48 +71,60 @@ def _fresh(words: Words) -> np.ndarray:
     return fresh
 
 
-def _passage_means(values: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _passage_means(values: np.ndarray, first_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Means over every run of ``PASSAGE`` words (a shorter text is one run), each text's first run, and run lengths by text."""
-    per_text = words.per_text
+    per_text = np.diff(first_word)
     length = np.minimum(per_text, PASSAGE)
     runs = np.where(per_text > 0, per_text - length + 1, 0)
     text = np.repeat(np.arange(len(runs)), runs)
     first = np.cumsum(runs) - runs
-    start = np.arange(len(text)) - first[text] + words.first[text]
+    start = np.arange(len(text)) - first[text] + first_word[text]
     total = np.concatenate(([0.0], np.cumsum(values)))
     return (total[start + length[text]] - total[start]) / length[text], first, length
 
 
+def _top_passages(values: np.ndarray, first_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's highest passage mean and the first such passage's first word; texts without words get zeros."""
+    full = np.diff(first_word) > 0
+    top, start = np.zeros(len(full)), np.zeros(len(full), np.int64)
+    if full.any():
+        mean, first, _ = _passage_means(values, first_word - first_word[0])
+        first = first[full]
+        top[full] = np.maximum.reduceat(mean, first)
+        best = np.flatnonzero(mean == np.repeat(top[full], np.diff(np.append(first, len(mean)))))
+        of = np.searchsorted(first, best, "right") - 1
+        start[full] = best[np.unique(of, return_index=True)[1]] - first + first_word[:-1][full]
+    return top, start
+
+
 def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 150, size: int = 8, seed: int = 11) -> Model:
     """Fit n-gram vectors and the softmax by full-batch Adam.
 
     The first third of the rounds averages whole texts, to find toxic words
     at all; the rest average each text's most toxic passage. ``TOXIC_WEIGHT``
-    is the toxic class's share of the loss, however many texts it has. The sum of both classes' softmax gradients is zero, so
-    one margin vector stands for the two rows of the softmax. Without a word
+    is the toxic class's share of the loss, however many texts it has. The sum
+    of both classes' softmax gradients is zero, so one margin vector stands for the two rows of the softmax. Without a word
     or a toxic text to learn from, the model calls nothing toxic.
     """
     data, bounds = buffers(texts)
     words = find_words(data, bounds, lower=True)
     if not len(words.hash) or not toxic.any():
         return Model(np.zeros(BUCKETS, np.float32), -30.0)
-    _, at, ids = np.unique(words.hash, return_index=True, return_inverse=True)
-    whole = data.tobytes()
-    vocabulary = pa.array([whole[words.start[i] : words.end[i]] for i in at.tolist()], pa.binary()).cast(pa.string())
-    _, vocabulary_bounds, found = _grams(*buffers(vocabulary))
-    # the n-grams of each distinct word, word after word
-    owner = np.concatenate([np.searchsorted(vocabulary_bounds, np.flatnonzero(v), "right").astype(np.int32) - 1 for _, v in found])
-    gram = np.concatenate([bucket[valid] for bucket, valid in found])
-    order = np.argsort(owner, kind="stable")
-    gram, grams = gram[order], np.bincount(owner, minlength=len(at))
-    begin = np.cumsum(grams) - grams
-    del whole, vocabulary, found, owner, order
+    keys = np.unique(words.hash)
+    ids, at = np.searchsorted(keys, words.hash).astype(np.int32), np.zeros(len(keys), np.int32)
+    at[ids[::-1]] = np.arange(len(ids), dtype=np.int32)[::-1]  # where each distinct word comes first
+    text, fresh, first, per_text = words.text_of().astype(np.int32), _fresh(words), words.first, words.per_text
     parts = [slice(a, a + (1 << 16)) for a in range(0, len(at), 1 << 16)]  # distinct words that are worked on at once
+    whole, spans = memoryview(data), [(words.start[at[p]].tolist(), words.end[at[p]].tolist()) for p in parts]
+    found = [_word_grams(pa.array([bytes(whole[a:b]) for a, b in zip(*span, strict=True)], pa.binary())) for span in spans]
+    gram, grams = (np.concatenate(arrays) for arrays in zip(*found, strict=True))
+    begin = np.cumsum(grams) - grams
+    del data, words, keys, whole, spans, found
+    blocks = [slice(a, min(a + 512, len(per_text))) for a in range(0, len(per_text), 512)]  # and texts
 
-    full = words.per_text > 0
+    full = per_text > 0
     y = toxic.astype(np.float64)
     weight = np.where(y == 1, TOXIC_WEIGHT / max(y[full].sum(), 1), (1 - TOXIC_WEIGHT) / max((1 - y[full]).sum(), 1)) * full
-    text, fresh = words.text_of(), _fresh(words)
     rng = np.random.default_rng(seed)
     parameters = [rng.normal(0, 0.1, (BUCKETS, size)), rng.normal(0, 1, size), np.zeros(1)]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
@@ -113,20 +133,17 @@ def train(texts: pa.Array, toxic: np.ndarray, rounds: int = 150, size: int = 8,
         value = (vector * margin).sum(1)
         by_word = np.concatenate([np.add.reduceat(value[_grams_of(gram, begin, grams, p)], begin[p] - begin[p][0]) for p in parts]) / grams
         if step <= rounds // 3:
-            mean = np.bincount(text, by_word[ids], len(y)) / np.maximum(words.per_text, 1)
+            mean = np.bincount(text, by_word[ids], len(y)) / np.maximum(per_text, 1)
             slope = _slope(mean + bias, y, weight)
-            on_word = np.bincount(ids, (slope / np.maximum(words.per_text, 1))[text], len(at))
+            on_word = np.bincount(ids, (slope / np.maximum(per_text, 1))[text], len(at))
         else:
-            mean, first, length = _passage_means(by_word[ids] * fresh, words)
-            top = np.maximum.reduceat(mean, first[full])
-            run = np.flatnonzero(mean == np.repeat(top, np.diff(np.append(first[full], len(mean)))))
-            of = np.searchsorted(first[full], run, "right") - 1
-            run, of = run[np.unique(of, return_index=True)[1]], np.flatnonzero(full)
-            slope = np.zeros(len(y))
-            slope[full] = _slope(top + bias, y[full], weight[full])
-            start = run - first[of] + words.first[of]
-            member = np.repeat(start, length[of]) + np.concatenate([np.arange(n) for n in length[of]])
-            on_word = np.bincount(ids[member], np.repeat(slope[of] / length[of], length[of]) * fresh[member], len(at))
+            top, start = np.zeros(len(y)), np.zeros(len(y), np.int64)
+            for block in blocks:
+                own = slice(first[block.start], first[block.stop])
+                top[block], start[block] = _top_passages(by_word[ids[own]] * fresh[own], first[block.start : block.stop + 1])
+            slope, length = _slope(top + bias, y, weight)[full], np.minimum(per_text, PASSAGE)[full]
+            member = np.repeat(start[full], length) + np.concatenate([np.arange(n) for n in length])
+            on_word = np.bincount(ids[member], np.repeat(slope / length, length) * fresh[member], len(at))
         on_gram = sum(np.bincount(_grams_of(gram, begin, grams, p), np.repeat((on_word / grams)[p], grams[p]), BUCKETS) for p in parts)
         slopes = [on_gram[:, None] * margin, (on_gram[:, None] * vector).sum(0), np.array([slope.sum()])]
         for p, (m, v), g in zip(parameters, moments, slopes, strict=True):
@@ -158,7 +175,7 @@ def score(texts: pa.Array, model: Model) -> np.ndarray:
     if len(words.start):
         before = words.start + words.text_of()  # the space before the word, in the padded bytes
         by_word = np.add.reduceat(total, before, dtype=np.float64) / np.maximum(np.add.reduceat(count, before, dtype=np.int64), 1)
-        mean, first, _ = _passage_means(by_word * _fresh(words), words)
+        mean, first, _ = _passage_means(by_word * _fresh(words), words.first)
         full = words.per_text > 0
         margin[full] = np.maximum.reduceat(mean, first[full])
     return 1 / (1 + np.exp(-np.clip(margin + model.bias, -30, 30)))

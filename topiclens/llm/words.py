@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text bytes that one step works on; a longer text is a step of its own.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 1 << 20
 _BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 
