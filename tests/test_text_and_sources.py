@@ -168,3 +168,23 @@ def test_feed_round_trip(spark, scratch):
     back = FD.read_feed(spark, path)
     assert sorted(bytes(r.value).decode("utf-8") for r in back.collect()) == sorted(["{}", "héllo"])
     assert all(r.key is None for r in back.collect())
+
+
+def test_a_joined_stop_word_table_gives_the_same_rows_as_a_list(spark):
+    stops = spark.createDataFrame([("The",), ("and",), ("don't",)], "word string")
+    listed, joined = T.load_stop_words(stops), T.load_stop_words(stops, inlined=2)
+    assert isinstance(listed, list) and not isinstance(joined, list)
+    texts = [(1, "the moon and the moon, don't"), (2, "the"), (3, ""), (4, None), (5, "The rocket"), (5, "The rocket")]
+    rows = spark.createDataFrame(texts, "id long, body string")
+
+    def found(stop_words):
+        return [
+            sorted(map(repr, df.collect()))
+            for df in (
+                T.add_document_tokens(rows, "tokens", "body", stop_words),
+                T.add_message_words(rows, "words", "body", stop_words),
+                T.exploded_tokens(rows, "body", stop_words, ["id"], mark_rows=True),
+            )
+        ]
+
+    assert found(listed) == found(joined)

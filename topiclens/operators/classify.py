@@ -34,7 +34,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topiclens.functions.text import message_word_set
+from topiclens.functions.text import StopWords, add_message_words
 from topiclens.operators.materialize import materialize
 from topiclens.operators.model import SCORE_SCALE, TopicModel
 
@@ -65,9 +65,9 @@ def report_score(score_fp: str = "score_fp"):
     return F.round(F.col(score_fp) / F.lit(float(SCORE_SCALE)), 9)
 
 
-def message_words(messages: DataFrame, stop_words: list[str], id_col: str = "record_id", text_col: str = "text") -> DataFrame:
+def message_words(messages: DataFrame, stop_words: StopWords, id_col: str = "record_id", text_col: str = "text") -> DataFrame:
     """(id, words): each message's sorted set of distinct non-stop words."""
-    return messages.select(id_col, message_word_set(text_col, stop_words).alias("words"))
+    return add_message_words(messages.select(id_col, text_col), "words", text_col, stop_words).select(id_col, "words")
 
 
 def _exploded(words: DataFrame, id_col: str) -> DataFrame:
@@ -176,7 +176,7 @@ def _shuffled_hits(exploded: DataFrame, lookup: DataFrame, id_col: str, width: i
 def classify(
     messages: DataFrame,
     model: TopicModel,
-    stop_words: list[str],
+    stop_words: StopWords,
     top_k: int = DEFAULT_TOP_K,
     min_topic_words: int | None = None,
     id_col: str = "record_id",
@@ -207,11 +207,8 @@ def classify(
     keep = keep or []
     threshold = model.min_topic_words if min_topic_words is None else min_topic_words
     width = partitions or fan_out_partitions(messages)
-    words = (
-        messages.where(F.col(id_col).isNotNull())
-        .select(id_col, message_word_set(text_col, stop_words).alias("words"))
-        .repartition(width, id_col)
-    )
+    identified = messages.where(F.col(id_col).isNotNull())
+    words = message_words(identified, stop_words, id_col, text_col).repartition(width, id_col)
     exploded = words.select(
         id_col, (F.size("words") > 0).alias("has_words"), F.explode_outer("words").alias("word")
     )

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topiclens.functions.text import document_tokens, exploded_tokens
+from topiclens.functions.text import StopWords, add_document_tokens, exploded_tokens
 from topiclens.operators.materialize import materialize
 
 # Each tf*itf term is rounded to 1e-15 and carried as an integer, so sums
@@ -73,24 +73,19 @@ def corpus_from(df: DataFrame, topic_col: str = "subreddit", text_col: str = "bo
     )
 
 
-def counts_with_topics(corpus: DataFrame, stop_words: list[str], by: tuple[str, ...] = ()) -> DataFrame:
+def counts_with_topics(corpus: DataFrame, stop_words: StopWords, by: tuple[str, ...] = ()) -> DataFrame:
     """(word, topic, n) counts plus one (null, topic, 0) row per topic.
 
-    The marker rows come from the topic column alone, so topics whose
-    documents hold no tokens survive into the totals without a second
-    tokenizing pass over the corpus. ``by`` names extra corpus columns
-    (a dump name, say) that split the counts into separate corpora.
+    Each document adds a null word to its tokens, so topics whose documents
+    hold no tokens survive into the totals and the corpus is read once.
+    ``by`` names extra corpus columns (a dump name, say) that split the
+    counts into separate corpora.
     """
-    tokens = exploded_tokens(corpus, "body", stop_words, [*by, "topic"])
-    markers = corpus.select(*by, "topic", F.lit(None).cast("string").alias("word"))
-    return (
-        tokens.unionByName(markers)
-        .groupBy(*by, "word", "topic")
-        .agg(F.count("word").alias("n"))
-    )
+    tokens = exploded_tokens(corpus, "body", stop_words, [*by, "topic"], mark_rows=True)
+    return tokens.groupBy(*by, "word", "topic").agg(F.count("word").alias("n"))
 
 
-def word_topic_counts(corpus: DataFrame, stop_words: list[str]) -> DataFrame:
+def word_topic_counts(corpus: DataFrame, stop_words: StopWords) -> DataFrame:
     """Occurrences of each word in each topic: (word, topic, n)."""
     return (
         exploded_tokens(corpus, "body", stop_words, ["topic"])
@@ -104,19 +99,18 @@ def topic_totals_from_counts(counts_and_topics: DataFrame, by: tuple[str, ...] =
     return counts_and_topics.groupBy(*by, "topic").agg(F.sum("n").cast("long").alias("word_count"))
 
 
-def topic_token_totals(corpus: DataFrame, stop_words: list[str]) -> DataFrame:
+def topic_token_totals(corpus: DataFrame, stop_words: StopWords) -> DataFrame:
     """Non-stop tokens per topic, zeros kept: (topic, word_count)."""
     return topic_totals_from_counts(counts_with_topics(corpus, stop_words))
 
 
-def document_token_counts(corpus_rows: DataFrame, stop_words: list[str], text_col: str = "body") -> DataFrame:
+def document_token_counts(corpus_rows: DataFrame, stop_words: StopWords, text_col: str = "body") -> DataFrame:
     """Adds ``n_tokens``, the non-stop token count of each row's text."""
-    return corpus_rows.withColumn(
-        "n_tokens", F.size(document_tokens(text_col, stop_words)).cast("long")
-    )
+    counted = add_document_tokens(corpus_rows, "n_tokens", text_col, stop_words)
+    return counted.withColumn("n_tokens", F.size("n_tokens").cast("long"))
 
 
-def document_word_counts(rows: DataFrame, stop_words: list[str], keep: list[str], text_col: str = "body") -> DataFrame:
+def document_word_counts(rows: DataFrame, stop_words: StopWords, keep: list[str], text_col: str = "body") -> DataFrame:
     """Occurrences of each distinct token within each row: ``keep`` + (word, n).
 
     Rows carry no unique id (identical rows must stay apart), so each row
@@ -177,7 +171,7 @@ def _size_ok(df: DataFrame, key_cols: list[str]) -> bool:
 
     Counts rows and key bytes in one pass over the (already written) table.
     """
-    width = sum(F.coalesce(F.length(c), F.lit(0)) for c in key_cols)
+    width = sum(F.coalesce(F.octet_length(c), F.lit(0)) for c in key_cols)
     row = df.agg(F.count("*").alias("rows"), F.sum(width + F.lit(24)).alias("bytes")).first()
     return _fits(row["rows"], row["bytes"] or 0)
 
@@ -200,7 +194,7 @@ def totals_stats(totals: DataFrame) -> TotalsStats:
     row = totals.agg(
         F.count("*").alias("n"),
         F.sum("word_count").cast("long").alias("s"),
-        F.sum(F.coalesce(F.length("topic"), F.lit(0)) + F.lit(24)).alias("bytes"),
+        F.sum(F.coalesce(F.octet_length("topic"), F.lit(0)) + F.lit(24)).alias("bytes"),
     ).first()
     n, s = row["n"], row["s"] or 0
     return TotalsStats(n, s // n if n else 0, _fits(n, row["bytes"] or 0))
@@ -252,7 +246,7 @@ def model_from_tables(totals: DataFrame, weights: DataFrame, stats: TotalsStats
     )
 
 
-def build_topic_model(corpus: DataFrame, stop_words: list[str]) -> TopicModel:
+def build_topic_model(corpus: DataFrame, stop_words: StopWords) -> TopicModel:
     """Train a model from a corpus ``(topic, body)``.
 
     Plan: one tokenizing pass with partial aggregation to (word, topic)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiclens.functions.text import load_stop_words
+from topiclens.functions.text import StopWords, load_stop_words
 from topiclens.operators.model import corpus_from
 
 
@@ -19,14 +19,15 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
+def stop_words(spark: SparkSession, data_dir: str) -> StopWords:
     """The normalized stop-word list of a data folder."""
     return load_stop_words(table(spark, data_dir, "stop_words"))
 
 
 def comments_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled comments as a corpus ``(topic, body)``, unlabelled rows dropped."""
-    return corpus_from(table(spark, data_dir, "comments"))
+    comments = spark.read.schema("subreddit string, body string").parquet(f"{data_dir.rstrip('/')}/comments.parquet")
+    return corpus_from(comments)
 
 
 def feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:

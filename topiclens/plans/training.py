@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topiclens.functions.codec import encode_word_model as encode_model
-from topiclens.functions.text import document_tokens
+from topiclens.functions.text import StopWords, add_document_tokens
 from topiclens.operators import model as M
 from topiclens.operators.classify import report_score
 from topiclens.operators.materialize import materialize
@@ -22,7 +22,7 @@ from topiclens.sources.tables import store_model
 MODEL_COLUMNS = ["word", "topic", "n", "tf", "itf", "word_rank"]
 
 
-def trained_model(spark: SparkSession, data_dir: str) -> tuple[M.TopicModel, list[str]]:
+def trained_model(spark: SparkSession, data_dir: str) -> tuple[M.TopicModel, StopWords]:
     """The model trained on the data folder's comments, and the stop words."""
     stops = stop_words(spark, data_dir)
     return M.build_topic_model(comments_corpus(spark, data_dir), stops), stops
@@ -49,9 +49,8 @@ def project_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """(comment_id, dump, tokens): each comment's non-stop tokens in order."""
     stops = stop_words(spark, data_dir)
-    return table(spark, data_dir, "comments").select(
-        "comment_id", "dump", document_tokens("body", stops).alias("tokens")
-    )
+    comments = table(spark, data_dir, "comments").select("comment_id", "dump", "body")
+    return add_document_tokens(comments, "tokens", "body", stops).drop("body")
 
 
 def document_token_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
 from topiclens.functions.codec import decode_leaderboard, encode_leaderboard
+from topiclens.functions.text import StopWords
 from topiclens.operators import classify as C
 from topiclens.operators import trends as R
 from topiclens.operators.model import TopicModel
@@ -73,7 +74,7 @@ class LiveClassifier:
     """What every micro-batch needs: one model snapshot and the stop words."""
 
     model: TopicModel
-    stop_words: list[str]
+    stop_words: StopWords
     top_k: int = C.DEFAULT_TOP_K
 
     def classify(self, batch: DataFrame) -> DataFrame:
