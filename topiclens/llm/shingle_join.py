@@ -35,6 +35,7 @@ SHINGLE = 4
 PERCENT = 85
 MIN_ELEMENTS = 2  # of a signature, unless nothing else is left
 DEALS = 5
+TASK_SHINGLES = 500_000  # whose signatures one task links
 BLOCK_ELEMENTS = 400_000  # shingles in a block of sets that are compared with one another
 BROADCAST_ROWS = 4_000_000
 
@@ -140,11 +141,13 @@ def _stars(key: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return key[head], node[head], pairs[:, 0], pairs[:, 1]
 
 
-def _candidate_links(docs: DataFrame) -> DataFrame:
+def _candidate_links(docs: DataFrame, n_shingles: int) -> DataFrame:
     """Links ``(a, b)`` between sets that share a signature: each with the smallest set of that signature.
 
     Sets that meet in one task are linked there and send the signature on
     once, so a signature that very many texts share doesn't travel with them.
+    ``n_shingles`` of all texts sets the number of partitions, so that what a
+    task holds doesn't grow with the corpus.
     """
 
     def sign(batches):
@@ -174,7 +177,7 @@ def _candidate_links(docs: DataFrame) -> DataFrame:
         yield from known.select(["a", "b"]).to_batches()
 
     signed = docs.select("text").mapInArrow(sign, "key long, a long, b long")
-    return signed.repartition("key").mapInArrow(link, "a long, b long")
+    return signed.repartition(n_shingles // TASK_SHINGLES + 1, "key").mapInArrow(link, "a long, b long")
 
 
 def _compare(rows: pa.Table) -> pa.RecordBatch:
@@ -260,7 +263,8 @@ def join_similar(docs: DataFrame) -> DataFrame:
     known = docs.where(F.col("doc_id").isNotNull())
 
     # one document for each distinct set that has candidates, and how many blocks its candidates make
-    near = connected_components(_candidate_links(known)).withColumnRenamed("component", "candidate")
+    n_shingles = found.agg(F.sum("n_shingles")).first()[0] or 0
+    near = connected_components(_candidate_links(known, n_shingles)).withColumnRenamed("component", "candidate")
     near = found.groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).join(near, "node")
     near = materialize(near, "candidates")
     weight = F.sum(F.greatest("n_shingles", F.lit(200)))
