@@ -188,3 +188,12 @@ def test_a_joined_stop_word_table_gives_the_same_rows_as_a_list(spark):
         ]
 
     assert found(listed) == found(joined)
+
+
+def test_corpus_scan_keeps_partition_columns(spark, scratch):
+    for dump in ("first", "second"):
+        os.makedirs(os.path.join(scratch, f"dump={dump}"))
+        _write(os.path.join(scratch, f"dump={dump}", "part.json"), [json.dumps({"subreddit": "a", "body": f"in {dump}"})])
+    rows = CS.scan_json_corpus(spark, scratch)
+    assert rows.columns == ["subreddit", "body", "file", "dump"]
+    assert sorted((r.dump, r.body) for r in rows.collect()) == [("first", "in first"), ("second", "in second")]
