@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from topiclens.llm import (
     backoff_model, byte_bpe, components, packing, personal_data, quality, secrets, shingle_join, token_files, toxicity, vector_dedup,
 )
@@ -38,9 +39,9 @@ def docs(spark):
     return spark.createDataFrame(made_up_texts(), "doc_id long, text string")
 
 
-def shingles(text: str | None) -> frozenset:
+def shingles(text: str | None, size: int = 4) -> frozenset:
     words = [w.lower() for w in WORD.findall(text or "")]
-    return frozenset(tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))) if words else frozenset()
+    return frozenset(tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))) if words else frozenset()
 
 
 def test_components_match_union_find(spark):
@@ -61,10 +62,11 @@ def test_components_match_union_find(spark):
     assert dict(map(tuple, found.collect())) == {x: find(x) for x in root}
 
 
-def test_shingle_join_finds_every_link(docs):
-    sets = [(i, shingles(t)) for i, t in made_up_texts()]
-    linked = {i: {j for j, b in sets if j != i and a and b and 100 * len(a & b) >= 85 * len(a | b)} for i, a in sets}
-    for row in shingle_join.join_similar(docs).collect():
+@pytest.mark.parametrize("size, percent", [(4, 85), (5, 80)])
+def test_shingle_join_finds_every_link(docs, size, percent):
+    sets = [(i, shingles(t, size)) for i, t in made_up_texts()]
+    linked = {i: {j for j, b in sets if j != i and a and b and 100 * len(a & b) >= percent * len(a | b)} for i, a in sets}
+    for row in shingle_join.join_similar(docs, size, percent).collect():
         reached, todo = {row.doc_id}, [row.doc_id]
         while todo:
             new = linked[todo.pop()] - reached
@@ -73,6 +75,13 @@ def test_shingle_join_finds_every_link(docs):
         assert (row.n_shingles, row.n_links, row.component_id) == (len(dict(sets)[row.doc_id]), len(linked[row.doc_id]), min(reached))
 
 
+def test_corpus_keeps_one_of_texts_with_a_fifth_added(spark):
+    words = [f"w{i}" for i in range(100)]
+    texts = [(1, " ".join(words)), (2, " ".join(words[:83])), (3, " ".join(words[:55]))]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(texts, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     centre = rng.normal(size=(15, 8))

@@ -31,9 +31,9 @@ from topiclens.llm.words import Words, buffers, find_words, mix, steps, windows
 from topiclens.operators.materialize import materialize
 from topiclens.plans.inputs import table
 
-SHINGLE = 4
-PERCENT = 85
-MIN_ELEMENTS = 2  # of a signature, unless nothing else is left
+SHINGLE = 4  # words, unless the caller says otherwise
+PERCENT = 85  # least similarity, likewise
+MIN_ELEMENTS = 2  # of a signature, unless nothing else is left; 1 below ``PERCENT``, where more groups share the elements
 DEALS = 5
 TASK_SHINGLES = 500_000  # whose signatures one task links
 BLOCK_ELEMENTS = 400_000  # shingles in a block of sets that are compared with one another
@@ -42,7 +42,7 @@ BROADCAST_ROWS = 4_000_000
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: pa.Array, shingle: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text, ascending, end to end, and each text's bounds.
 
     A text with fewer words than a shingle has its whole sequence as one;
@@ -50,9 +50,9 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     data, bounds = buffers(texts)
     words = find_words(data, bounds, lower=True)
-    shingles, at = windows(words, SHINGLE)
+    shingles, at = windows(words, shingle)
     text = np.searchsorted(words.first, at, "right") - 1
-    short = np.flatnonzero((words.per_text > 0) & (words.per_text < SHINGLE))
+    short = np.flatnonzero((words.per_text > 0) & (words.per_text < shingle))
     if len(short):
         single = np.array([_sequence(words, i) for i in short.tolist()], np.uint64)
         shingles, text = np.concatenate([shingles, single]), np.concatenate([text, short])
@@ -76,28 +76,28 @@ def set_hashes(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def _bands(size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _bands(size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The band of each size, and where bands start; similar sets are in the same or in neighbouring bands."""
     edges = [1]
     while edges[-1] <= size.max(initial=1):
-        edges.append(-(-edges[-1] * 100 // PERCENT))
+        edges.append(-(-edges[-1] * 100 // percent))
     band = np.searchsorted(np.array(edges), size, "right") - 1
-    return band, np.array([*edges, -(-edges[-1] * 100 // PERCENT)])
+    return band, np.array([*edges, -(-edges[-1] * 100 // percent)])
 
 
-def signatures(sets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def signatures(sets: np.ndarray, bounds: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
     """All signatures of some sets, and the index of the set each belongs to.
 
     A set signs in its own band and in the one below, where it meets smaller
     sets. Bands whose sets can't differ and still be similar need none.
     """
     size = np.diff(bounds)
-    own, edges = _bands(size)
+    own, edges = _bands(size, percent)
     found, owners = [], []
     for below in (0, 1):
         band = own - below
         # the largest set that meets others in this band sets the number of differences to allow for
-        differ = 2 * (100 - PERCENT) * (edges[band + 2] - 1) // (100 + PERCENT)
+        differ = 2 * (100 - percent) * (edges[band + 2] - 1) // (100 + percent)
         left = np.flatnonzero((band >= 0) & (differ > 0) & (size > 0))
         for deal in range(DEALS):
             if not len(left):
@@ -119,7 +119,7 @@ def signatures(sets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
             place = (np.arange(len(total)) - (first // 3)[group_of]).astype(np.uint64)
             tag = ((band[left] * DEALS + deal)[group_of].astype(np.uint64) << np.uint64(32)) + place
             signature = mix(rest + mix(tag[:, None] * np.uint64(4) + np.arange(3, dtype=np.uint64)))
-            heavy = many >= MIN_ELEMENTS
+            heavy = many >= (MIN_ELEMENTS if percent >= PERCENT else 1)
             light = np.bincount(group_of, ~heavy.all(1), len(left)) > spare
             if deal == DEALS - 1:
                 heavy[:] = True
@@ -141,7 +141,7 @@ def _stars(key: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return key[head], node[head], pairs[:, 0], pairs[:, 1]
 
 
-def _candidate_links(docs: DataFrame, n_shingles: int) -> DataFrame:
+def _candidate_links(docs: DataFrame, n_shingles: int, shingle: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` between sets that share a signature: each with the smallest set of that signature.
 
     Sets that meet in one task are linked there and send the signature on
@@ -153,8 +153,8 @@ def _candidate_links(docs: DataFrame, n_shingles: int) -> DataFrame:
     def sign(batches):
         held, size = [], 0
         for batch in steps(batches):
-            sets, bounds = shingle_sets(batch["text"])
-            key, owner = signatures(sets, bounds)
+            sets, bounds = shingle_sets(batch["text"], shingle)
+            key, owner = signatures(sets, bounds, percent)
             held.append((key, set_hashes(sets, bounds)[owner]))
             size += len(key)
             if size > 2_000_000:
@@ -180,7 +180,7 @@ def _candidate_links(docs: DataFrame, n_shingles: int) -> DataFrame:
     return signed.repartition(n_shingles // TASK_SHINGLES + 1, "key").mapInArrow(link, "a long, b long")
 
 
-def _compare(rows: pa.Table) -> pa.RecordBatch:
+def _compare(rows: pa.Table, percent: int) -> pa.RecordBatch:
     """Compare one block of sets exactly, or two blocks with each other.
 
     Returns ``(node, root, links)``: the smallest set each is connected with
@@ -204,7 +204,7 @@ def _compare(rows: pa.Table) -> pa.RecordBatch:
         member = np.zeros((len(sets), width), np.float32)
         member[owner[a:b], element[a:b] - begin] = 1
         both += member @ member.T
-    similar = 100 * both >= PERCENT * (size[:, None] + size[None, :] - both)
+    similar = 100 * both >= percent * (size[:, None] + size[None, :] - both)
     np.fill_diagonal(similar, False)
     if side.any():
         similar &= side[:, None] != side[None, :]
@@ -216,7 +216,7 @@ def _compare(rows: pa.Table) -> pa.RecordBatch:
     return pa.record_batch([pa.array(node), pa.array(node[root]), pa.array(similar @ copies)], names=["node", "root", "links"])
 
 
-def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Compare each group of rows with the same ``unit``; groups come one after another."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -224,30 +224,30 @@ def _compare_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         cuts = [0, *(np.flatnonzero(unit[1:] != unit[:-1]) + 1).tolist(), len(unit)]
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             if held and a < b and held[-1]["unit"][0].as_py() != unit[a]:
-                yield _compare(pa.Table.from_batches(held))
+                yield _compare(pa.Table.from_batches(held), percent)
                 held = []
             if a < b:
                 held.append(batch.slice(a, b - a))
     if held:
-        yield _compare(pa.Table.from_batches(held))
+        yield _compare(pa.Table.from_batches(held), percent)
 
 
-def _with_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_elements(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
     """Replace texts by their sets; drop a row whose text isn't the one its ``node`` stands for."""
     for batch in steps(batches):
-        sets, bounds = shingle_sets(batch["text"])
+        sets, bounds = shingle_sets(batch["text"], shingle)
         right = pa.array(set_hashes(sets, bounds) == batch["node"].to_numpy())
         elements = pa.array([sets[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)], pa.binary())
         kept = [batch[c] for c in ("node", "candidate", "blocks", "copies")]
         yield pa.record_batch([*kept, elements], names=["node", "candidate", "blocks", "copies", "elements"]).filter(right)
 
 
-def join_similar(docs: DataFrame) -> DataFrame:
+def join_similar(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id, n_links)`` for each row of ``docs`` (doc_id, text).
 
     ``component_id`` is the smallest doc_id reachable over links between
-    documents with a similarity of at least 85 percent; ``n_links`` counts
-    the rows linked directly. Texts without words link with nothing. Rows
+    documents whose sets of ``shingle``-word sequences have a similarity of at
+    least ``percent``; ``n_links`` counts the rows linked directly. Texts without words link with nothing. Rows
     without a doc_id aren't searched; they get the component of a document
     with an equal set, or none. Repeated rows count as copies.
     """
@@ -255,7 +255,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
 
     def describe(batches):
         for batch in steps(batches):
-            sets, bounds = shingle_sets(batch["text"])
+            sets, bounds = shingle_sets(batch["text"], shingle)
             yield pa.record_batch([batch[0], pa.array(np.diff(bounds)), pa.array(set_hashes(sets, bounds))], names=["doc_id", "n_shingles", "node"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -264,14 +264,14 @@ def join_similar(docs: DataFrame) -> DataFrame:
 
     # one document for each distinct set that has candidates, and how many blocks its candidates make
     n_shingles = found.agg(F.sum("n_shingles")).first()[0] or 0
-    near = connected_components(_candidate_links(known, n_shingles)).withColumnRenamed("component", "candidate")
+    near = connected_components(_candidate_links(known, n_shingles, shingle, percent)).withColumnRenamed("component", "candidate")
     near = found.groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).join(near, "node")
     near = materialize(near, "candidates")
     weight = F.sum(F.greatest("n_shingles", F.lit(200)))
     blocks = near.groupBy("candidate").agg(F.ceil(weight / BLOCK_ELEMENTS).cast("int").alias("blocks"))
     near = near.join(blocks, "candidate").select("doc_id", "node", "candidate", "blocks", "copies")
     picked = known.join(F.broadcast(near) if near.count() <= BROADCAST_ROWS else near, "doc_id").drop("doc_id")
-    sets = picked.mapInArrow(_with_elements, "node long, candidate long, blocks int, copies long, elements binary")
+    sets = picked.mapInArrow(lambda batches: _with_elements(batches, shingle), "node long, candidate long, blocks int, copies long, elements binary")
 
     # every pair of blocks of one candidate group is a unit of comparison
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
@@ -280,7 +280,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
     units = units.select(
         F.xxhash64("candidate", low, high).alias("unit"), "node", (F.col("block") > F.col("other")).cast("int").alias("side"), "copies", "elements"
     )
-    compared = units.repartition("unit").sortWithinPartitions("unit").mapInArrow(_compare_groups, "node long, root long, links long")
+    compared = units.repartition("unit").sortWithinPartitions("unit").mapInArrow(lambda batches: _compare_groups(batches, percent), "node long, root long, links long")
     compared = materialize(compared, "links")
 
     members = found.withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node")))
