@@ -153,6 +153,19 @@ def test_backoff_model_knows_its_words(spark):
     assert all(r.score < 0 for r in scored.values())
 
 
+def test_backoff_model_uses_pairs_seen_once(spark):
+    terms, numbers = backoff_model.train(spark.createDataFrame([("a b",), ("c d",)], "text string"))
+    row = backoff_model.score(spark.createDataFrame([("a b",)], "text string"), terms, numbers).first()
+    # every pair was seen once and counts half; the end token was seen twice, the words once
+    assert row.score == pytest.approx(np.log10(0.5 / 3 * 0.5 / 2 * 0.5 / 2))
+
+
+def test_backoff_model_leaves_room_after_a_context_that_takes_every_word(spark):
+    terms, numbers = backoff_model.train(spark.createDataFrame([("a a",)] * 6, "text string"))
+    row = backoff_model.score(spark.createDataFrame([("a z",)], "text string"), terms, numbers).first()
+    assert np.isfinite(row.score) and row.n_known == 2
+
+
 def test_models_fit_in_a_task_see_the_whole_sample_in_order(spark):
     rows = spark.createDataFrame([(i, f"text {i}") for i in range(50)], "n long, text string")
     parts = [rows.where(f"n % 2 = {k}").orderBy("n").limit(20) for k in (1, 0)]
