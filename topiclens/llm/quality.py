@@ -35,7 +35,7 @@ STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 def _gram_buckets(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Each byte's n-gram bucket; ``BUCKETS`` where the n-gram would leave its text."""
     code = np.zeros(len(data), np.uint32)
-    for k in range(GRAM_BYTES):
+    for k in range(min(GRAM_BYTES, len(data))):
         code[: len(data) - k] |= data[k:].astype(np.uint32) << np.uint32(8 * k)
     bucket = ((code * np.uint32(2654435761)) >> np.uint32(16)).astype(np.int32)
     for k in range(1, GRAM_BYTES):
