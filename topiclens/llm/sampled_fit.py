@@ -19,15 +19,16 @@ Model = TypeVar("Model")
 
 
 def hashed_sample(rows: DataFrame, kind: Column, size: int) -> DataFrame:
-    """Of the rows for which ``kind`` holds, the ``size`` whose texts have the smallest hashes, or all if there are fewer.
+    """Of the distinct texts for which ``kind`` holds, a row for each of the ``size`` with the smallest hashes, or for all if there are fewer.
 
     The hashes alone are ranked first, so only the chosen texts leave their
     partitions, however many partitions there are. The second pass tests ``kind``, which
     may be costly, only on rows that pass by their hash.
     """
     by_hash = F.xxhash64("text")
-    last = rows.where(kind).select(by_hash.alias("hash")).orderBy("hash").limit(size).agg(F.max("hash")).first()[0]
-    return rows.where((by_hash <= F.lit(last).cast("long")) & kind).orderBy(by_hash, "text").limit(size)
+    last = rows.where(kind).select(by_hash.alias("hash")).distinct().orderBy("hash").limit(size).agg(F.max("hash")).first()[0]
+    chosen = rows.where((by_hash <= F.lit(last).cast("long")) & kind).dropDuplicates(["text"])
+    return chosen.orderBy(by_hash, "text").limit(size)
 
 
 def fit_in_task(samples: list[DataFrame], train: Callable[[pa.RecordBatch], Model]) -> Model:
