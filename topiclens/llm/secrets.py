@@ -39,6 +39,7 @@ BUCKETS = 1 << 16
 SAMPLE = 4000  # texts with pattern matches, and as many without, that the field learns from at most
 SAMPLE_BYTES = 1 << 15
 CAUTION = 2.0  # added to the score of "outside" when tagging
+AROUND = "\"'`,;()[]{}<>"  # may stand around a secret in its token
 CHAIN = 32  # tokens of a training sequence
 
 _CLASS = {name: np.isin(np.arange(256), list(chars)) for name, chars in {
@@ -175,7 +176,7 @@ def decode(score: np.ndarray, first: np.ndarray, step: np.ndarray) -> np.ndarray
 
 
 def find_spans(texts: pa.Array, field: Field) -> list[tuple[list, list]]:
-    """Per text the patterns' spans, and all spans: the field's are added where they meet no pattern's."""
+    """Per text the patterns' spans, and all spans: the field's are added unless they lie within a pattern's, quotes and brackets aside."""
     texts = pc.fill_null(texts, "")
     data, bounds = buffers(texts)
     words = find_words(data, bounds, lower=True)
@@ -198,8 +199,10 @@ def find_spans(texts: pa.Array, field: Field) -> list[tuple[list, list]]:
         added = []
         for a, _, b in more.get(i, []):
             start = len(data[bounds[i] : words.start[a]].tobytes().decode())
-            end = start + len(data[words.start[a] : words.end[b]].tobytes().decode())
-            if end - start >= MIN_VALUE and not any(s < end and start < e for s, _, e in known):
+            span = data[words.start[a] : words.end[b]].tobytes().decode()
+            end = start + len(span)
+            first, last = end - len(span.lstrip(AROUND)), start + len(span.rstrip(AROUND))
+            if end - start >= MIN_VALUE and not any(s <= first and last <= e for s, _, e in known):
                 added.append((start, len(PATTERNS), end))
         found.append((known, sorted(known + added) if added else known))
     return found
