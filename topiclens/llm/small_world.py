@@ -16,23 +16,26 @@ LEVEL_RATIO = 8  # nodes of a level for each node of the level above
 QUERIES = 512  # searches that run together
 MAX_BEAM = 256  # searches that need more are compared with every node
 RECALL = 0.98
-AUDITED = 256
+AUDITED = 256  # vectors with links that the recall is measured on, if so many are found
+TRIED = 2048  # nodes that are looked at for them
 
 
 class SmallWorld:
     """Finds the vectors within a cosine of others.
 
-    ``units``: unit vectors in double precision, any order. After building,
-    a sample of the nodes is searched and also compared with all nodes, and
-    the beam is widened until the search finds ``RECALL`` of their links; if
-    no beam does, every search becomes a full comparison.
+    ``units``: unit vectors in double precision, any order; ``others``: some
+    that will be searched for but aren't in the graph. After building, a
+    sample of both is searched and also compared with all nodes, and the beam
+    is widened until the search finds ``RECALL`` of a vector's links, on the
+    average of those that have any; if no beam does, every search becomes a
+    full comparison. A node is no link of itself.
     """
 
-    def __init__(self, units: np.ndarray, cosine: float, seed: int = 5):
+    def __init__(self, units: np.ndarray, cosine: float, others: np.ndarray | None = None, seed: int = 5):
         self.cosine = cosine
         self.exact = units
         self.units = units.astype(np.float32)
-        n, sizes = len(units), [len(units)]
+        sizes = [len(units)]
         while sizes[-1] > 4 * LEVEL_RATIO:
             sizes.append(sizes[-1] // LEVEL_RATIO)
         self.levels: list[np.ndarray] = []  # neighbours by node, top level first; -1 where there are fewer
@@ -40,11 +43,33 @@ class SmallWorld:
             self.levels.append(np.full((size, DEGREE), -1, np.int32))
             self._build(size)
         self.beam = 32
-        audited = np.random.default_rng(seed).permutation(n)[:AUDITED]
-        true = (self.exact[audited] @ self.exact.T >= cosine).sum()
-        while self.beam <= MAX_BEAM and sum(len(h) for _, h in self.within(self.exact[audited])) < RECALL * true:
+        audited, own, links = self._linked_sample(units[:0] if others is None else others, seed)
+        while len(links) and self.beam <= MAX_BEAM:
+            if np.mean([(nodes != own[i]).sum() / links[i] for i, nodes in self.within(audited)]) >= RECALL:
+                break
             self.beam *= 2
 
+    def _linked_sample(self, others: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Vectors that have links to nodes, the node that each is (-1 for one of ``others``), and how many links."""
+        rng = np.random.default_rng(seed)
+        nodes = rng.permutation(len(self.exact))[:TRIED]
+        own = np.concatenate([nodes, np.full(len(others), -1)])
+        vectors = np.concatenate([self.exact[nodes], others])
+        order, chosen, links, found = rng.permutation(len(own)), [], [], 0
+        for begin in range(0, len(order), AUDITED):
+            part = order[begin : begin + AUDITED]
+            close = vectors[part] @ self.exact.T >= self.cosine
+            inside = np.flatnonzero(own[part] >= 0)
+            close[inside, own[part[inside]]] = False
+            n = close.sum(1)
+            chosen.append(part[n > 0])
+            links.append(n[n > 0])
+            found += len(chosen[-1])
+            if found >= AUDITED:
+                break
+        picked = np.concatenate(chosen)[:AUDITED]
+        return vectors[picked], own[picked], np.concatenate(links)[:AUDITED]
+
     def _build(self, size: int) -> None:
         near = self.levels[-1]
         done = min(size, 2 * DEGREE)

@@ -26,6 +26,7 @@ COSINE = 0.9
 MIN_SHARDS = 6
 SHARD_ROWS = 100_000
 QUERY_ROWS = 20_000  # that one task searches in one shard
+SHARED_ROWS = 1024  # of all shards, on which every graph tests its recall
 
 
 def _unit(values: list | None) -> bytes | None:
@@ -50,10 +51,15 @@ def _units(vectors: DataFrame, id_column: str, column: str) -> DataFrame:
     return found.withColumn("node", F.when(F.col("unit").isNotNull(), F.xxhash64("unit")))
 
 
-def _build(shard: pd.DataFrame) -> pd.DataFrame:
-    """The shard's graph, and the smallest member of each node's component within the shard."""
+def _build(shard: pd.DataFrame, shared: dict[int, bytes]) -> pd.DataFrame:
+    """The shard's graph, and the smallest member of each node's component within the shard.
+
+    ``shared`` has some vectors of all shards by node.
+    """
     units = np.stack([np.frombuffer(u) for u in shard["unit"]])
-    graph, root = SmallWorld(units, COSINE), np.arange(len(units))
+    own = set(shard["node"])
+    others = [np.frombuffer(u) for node, u in shared.items() if node not in own and len(u) == shard["dims"][0]]
+    graph, root = SmallWorld(units, COSINE, np.stack(others) if others else None), np.arange(len(units))
     for i, found in graph.within(units):
         roots = np.unique(root[np.append(found, i)])
         if len(roots) > 1:
@@ -90,7 +96,10 @@ def link_vectors(vectors: DataFrame, id_column: str = "vec_id", column: str = "e
     n = distinct.count()
     shards, blocks = max(MIN_SHARDS, -(-n // SHARD_ROWS)), max(1, -(-n // QUERY_ROWS))
     dealt = distinct.withColumn("shard", F.pmod("node", F.lit(shards)).cast("int"))
-    graphs = materialize(dealt.groupBy("dims", "shard").applyInPandas(_build, "dims int, shard int, graph binary"), "graphs")
+    sample = distinct.select("node", "unit").orderBy("node").limit(SHARED_ROWS).collect()
+    shared = vectors.sparkSession.sparkContext.broadcast({r.node: bytes(r.unit) for r in sample})
+    graphs = dealt.groupBy("dims", "shard").applyInPandas(lambda shard: _build(shard, shared.value), "dims int, shard int, graph binary")
+    graphs = materialize(graphs, "graphs")
 
     every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     queries = distinct.select("dims", "node", "unit", every_shard.alias("shard"), F.pmod(F.hash("node"), F.lit(blocks)).alias("block"))
