@@ -126,6 +126,18 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool
     return mix(out)
 
 
+def running_hash(data: np.ndarray) -> np.ndarray:
+    """Running sums of at most ``_BLOCK`` bytes, from which ``span_hash`` reads the hash of any span."""
+    running = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_VALUE[data] * _POWER[: len(data)], out=running[1:])
+    return running
+
+
+def span_hash(running: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each byte span ``start:end``; spans may overlap."""
+    return mix((running[end] - running[start]) * _INVERSE[start])
+
+
 def find_words(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Words:
     """Every word of every text; ``lower`` hashes A-Z as a-z."""
     solid = ~_SPACE[data]
