@@ -78,12 +78,14 @@ def lookup_words(words: DataFrame, model: TopicModel, id_col: str = "record_id")
     """(id, word, topic, tf, weight_fp): model entries of each message's words.
 
     Unknown words drop out. The weights are broadcast only when their size
-    check passed; otherwise this is a shuffle join on the word.
+    check passed; otherwise this is a shuffle join on the word with heavy
+    words split, and the result is partitioned by id.
     """
-    weights = model.weights.select("word", "topic", "tf", "weight_fp")
+    weights, exploded = model.weights.select("word", "topic", "tf", "weight_fp"), _exploded(words, id_col)
     if model.broadcast_weights:
-        weights = F.broadcast(weights)
-    return _exploded(words, id_col).join(weights, "word")
+        return exploded.join(F.broadcast(weights), "word")
+    hits = _shuffled_hits(materialize(exploded, "message-words"), weights, id_col, fan_out_partitions(words))
+    return hits.where(F.col("topic").isNotNull()).drop("part")
 
 
 def topic_scores(words: DataFrame, model: TopicModel, id_col: str = "record_id") -> DataFrame:
@@ -91,10 +93,7 @@ def topic_scores(words: DataFrame, model: TopicModel, id_col: str = "record_id")
 
     Zero scores (words found in every topic) are kept.
     """
-    hits = lookup_words(words, model, id_col)
-    if not model.broadcast_weights:
-        hits = hits.repartition(fan_out_partitions(words), id_col)
-    return hits.groupBy(id_col, "topic").agg(F.sum("weight_fp").alias("score_fp"))
+    return lookup_words(words, model, id_col).groupBy(id_col, "topic").agg(F.sum("weight_fp").alias("score_fp"))
 
 
 def top_k_candidates(scores: DataFrame, top_k: int = DEFAULT_TOP_K, id_col: str = "record_id") -> DataFrame:
@@ -110,6 +109,39 @@ def top_k_candidates(scores: DataFrame, top_k: int = DEFAULT_TOP_K, id_col: str
     )
 
 
+def size_floors(totals: DataFrame, percents: list[int]) -> list[int]:
+    """``min_topic_words`` for each percentage of the mean topic total, rounded down."""
+    row = totals.agg(F.count("*").alias("n"), F.sum("word_count").cast("long").alias("s")).first()
+    return [(row["s"] or 0) * p // (100 * row["n"]) if row["n"] else 0 for p in percents]
+
+
+def judge_settings(words: DataFrame, truth: DataFrame, model: TopicModel, top_ks: list[int], percents: list[int],
+                   id_col: str = "record_id") -> DataFrame:
+    """How well each pair of settings recovers known topics, from a single classification.
+
+    ``words`` has (id, words), ``truth`` (id, true_topic), one row per text.
+    Returns (top_k, size_percent, min_topic_words, n_docs, n_matched,
+    n_correct) for all pairs. A text's best candidates are ranked once, as
+    many as the largest ``top_k``; the first one above each size floor and
+    its rank then decide the outcome for every smaller ``top_k``.
+    """
+    floors = size_floors(model.totals, percents)
+    sized = attach_candidate_size(top_k_candidates(topic_scores(words, model, id_col), max(top_ks), id_col), model, 0)
+    firsts = [F.min(F.when(F.col("word_count") > w, F.struct("candidate_rank", "topic"))).alias(f"first_{i}") for i, w in enumerate(floors)]
+    judged = truth.join(sized.groupBy(id_col).agg(*firsts), id_col, "left")
+
+    def outcome(i: int, k: int):
+        rank = F.col(f"first_{i}.candidate_rank") <= k
+        correct = rank & (F.col(f"first_{i}.topic") == F.col("true_topic"))
+        return F.struct(
+            F.lit(k).alias("top_k"), F.lit(percents[i]).alias("size_percent"), F.lit(floors[i]).cast("long").alias("min_topic_words"),
+            F.count("*").alias("n_docs"), F.count_if(rank).alias("n_matched"), F.count_if(correct).alias("n_correct"),
+        )
+
+    results = F.array(*[outcome(i, k) for k in top_ks for i in range(len(percents))])
+    return judged.agg(results.alias("results")).select(F.inline("results"))
+
+
 def attach_candidate_size(candidates: DataFrame, model: TopicModel, min_topic_words: int) -> DataFrame:
     """Adds ``word_count`` (null for topics the totals lack) and ``eligible``.
 

@@ -141,18 +141,15 @@ def project_author_text(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def holdout_topic_accuracy(spark: SparkSession, data_dir: str, folds: int = 7) -> DataFrame:
-    """(topic, n_docs, n_matched, n_correct, accuracy) on held-out comments.
+def trained_and_held_out(spark: SparkSession, data_dir: str, folds: int = 7) -> tuple[TopicModel, T.StopWords, DataFrame]:
+    """A model trained without the comments whose id is a multiple of ``folds``, the stop words, and those comments.
 
-    Comments whose id is a multiple of ``folds`` are held out; the rest
-    train the model. Each held-out comment is classified as a message and
-    compared with its true topic.
+    Held-out comments come as (row_id, true_topic, text), repeated ones each time.
     """
     stops = stop_words(spark, data_dir)
     labelled = table(spark, data_dir, "comments").where(F.col("subreddit").isNotNull())
     held_mask = (F.col("comment_id") % folds) == 0
-    train = M.corpus_from(labelled.where(~held_mask))
-    model = M.build_topic_model(train, stops)
+    model = M.build_topic_model(M.corpus_from(labelled.where(~held_mask)), stops)
     held = materialize(
         labelled.where(held_mask).select(
             F.monotonically_increasing_id().alias("row_id"),
@@ -161,6 +158,17 @@ def holdout_topic_accuracy(spark: SparkSession, data_dir: str, folds: int = 7) -
         ),
         "held-out",
     )
+    return model, stops, held
+
+
+def holdout_topic_accuracy(spark: SparkSession, data_dir: str, folds: int = 7) -> DataFrame:
+    """(topic, n_docs, n_matched, n_correct, accuracy) on held-out comments.
+
+    Comments whose id is a multiple of ``folds`` are held out; the rest
+    train the model. Each held-out comment is classified as a message and
+    compared with its true topic.
+    """
+    model, stops, held = trained_and_held_out(spark, data_dir, folds)
     result = C.classify(held, model, stops, id_col="row_id", keep=["true_topic"])
     return (
         result.groupBy("true_topic")

@@ -12,7 +12,7 @@ this gives exactly-once results across stops and restarts.
 Running counts and the live leaderboard are kept as one small snapshot per
 batch: the state after batch ``n`` is the state after batch ``n-1`` plus
 batch ``n``'s counts, so each batch reads one snapshot of at most one row
-per topic, however long the stream has run.
+per topic, however long the stream has run. Old snapshots are removed.
 
 The model snapshot is read once when a run starts; a change to the stored
 model takes effect at the next restart.
@@ -26,7 +26,6 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
 from topiclens.functions.codec import decode_leaderboard, encode_leaderboard
 from topiclens.functions.text import StopWords
@@ -34,6 +33,7 @@ from topiclens.operators import classify as C
 from topiclens.operators import trends as R
 from topiclens.operators.model import TopicModel
 from topiclens.sources.tables import upsert_board
+from topiclens.streaming.snapshots import Snapshots, batch_path, latest_snapshot
 
 FEED_COLUMNS = ["record_id", "message_id", "author", "user_id", "text"]
 
@@ -77,21 +77,16 @@ class LiveClassifier:
     stop_words: StopWords
     top_k: int = C.DEFAULT_TOP_K
 
-    def classify(self, batch: DataFrame) -> DataFrame:
+    def classify(self, batch: DataFrame, keep: tuple[str, ...] = ("message_id", "author", "user_id")) -> DataFrame:
         """Classify one micro-batch, its fan-out spread once over the
         cluster's cores (a micro-batch is small next to a batch job)."""
         return C.classify(
             batch, self.model, self.stop_words, self.top_k,
-            keep=["message_id", "author", "user_id"],
+            keep=list(keep),
             partitions=batch.sparkSession.sparkContext.defaultParallelism,
         )
 
 
-def batch_path(root: str, batch_id: int) -> str:
-    """The folder holding one batch's output under a sink root."""
-    return f"{root}/batch_id={batch_id}"
-
-
 def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
@@ -127,28 +122,12 @@ def stream_classify(stream: DataFrame, live: LiveClassifier, sink: str, checkpoi
     return start(stream, handle, checkpoint, trigger)
 
 
-def _previous_state(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame | None:
-    """The snapshot of the batch before; only the first batch starts without one.
-
-    A later batch whose snapshot is gone must not count from zero again, so
-    it stops the stream.
-    """
-    if batch_id == 0:
-        return None
-    path = batch_path(root, batch_id - 1)
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as missing:
-        raise RuntimeError(f"the state of batch {batch_id - 1} is missing at {path}; restore it or start anew") from missing
-
-
 _COUNTS_SCHEMA = "topic string, n_messages long"
 
 
-def running_counts(spark: SparkSession, state_root: str, batch_id: int, batch_counts: DataFrame) -> DataFrame:
-    """State after ``batch_id``: the previous snapshot plus this batch's counts."""
-    prev = _previous_state(spark, state_root, batch_id, _COUNTS_SCHEMA)
-    merged = batch_counts if prev is None else prev.unionByName(batch_counts)
+def running_counts(previous: DataFrame | None, batch_counts: DataFrame) -> DataFrame:
+    """The state after a batch: the previous snapshot plus this batch's counts."""
+    merged = batch_counts if previous is None else previous.unionByName(batch_counts)
     return merged.groupBy("topic").agg(F.sum("n_messages").cast("long").alias("n_messages"))
 
 
@@ -162,25 +141,17 @@ def stream_topic_counts(stream: DataFrame, live: LiveClassifier, state: str, che
     ``on_state`` is called with each new snapshot (the leaderboard uses it).
     """
     topics = live.model.totals.select("topic")
+    snapshots = Snapshots(stream.sparkSession, state, _COUNTS_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         counts = R.zero_fill_topics(topics, R.topic_message_counts(live.classify(batch)))
-        snapshot = running_counts(spark, state, batch_id, counts)
-        _write_batch(snapshot, state, batch_id)
+        stored = snapshots.write(running_counts(snapshots.before(batch_id), counts), batch_id)
         if on_state is not None:
-            on_state(spark.read.parquet(batch_path(state, batch_id)), batch_id)
+            on_state(stored, batch_id)
 
     return start(stream, handle, checkpoint, trigger)
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The snapshot of the highest batch id under a state root."""
-    all_batches = spark.read.parquet(root)
-    last = all_batches.agg(F.max("batch_id")).first()[0]
-    return all_batches.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
-
-
 def stream_leaderboard(stream: DataFrame, live: LiveClassifier, board: DataFrame, state: str,
                        boards: str, checkpoint: str, top_n: int = R.DEFAULT_TOP_N,
                        category: str = R.LIVE_BOARD,
@@ -196,13 +167,14 @@ def stream_leaderboard(stream: DataFrame, live: LiveClassifier, board: DataFrame
     initial = f"{boards}_initial"
     # Kept from the first run: a restart finds it and must not replace it.
     board.select("category", "content").write.mode("ignore").parquet(initial)
+    versions = Snapshots(spark, boards, "category string, content string")
 
     def publish(snapshot: DataFrame, batch_id: int) -> None:
-        prev = _previous_state(spark, boards, batch_id, "category string, content string")
+        prev = versions.before(batch_id)
         if prev is None:
             prev = spark.read.parquet(initial)
         row = encode_leaderboard(R.top_n_topics(snapshot, top_n), category)
-        _write_batch(upsert_board(prev, row), boards, batch_id)
+        versions.write(upsert_board(prev, row), batch_id)
 
     return stream_topic_counts(stream, live, state, checkpoint, trigger, on_state=publish)
 
