@@ -247,15 +247,20 @@ def model_from_tables(totals: DataFrame, weights: DataFrame, stats: TotalsStats
 
 
 def build_topic_model(corpus: DataFrame, stop_words: StopWords) -> TopicModel:
-    """Train a model from a corpus ``(topic, body)``.
+    """Train a model from a corpus ``(topic, body)``: one tokenizing pass with
+    partial aggregation to (word, topic) counts, written once, and
+    ``model_from_counts``."""
+    return model_from_counts(materialize(counts_with_topics(corpus, stop_words), "word-topic-counts"))
 
-    Plan: one tokenizing pass with partial aggregation to (word, topic)
-    counts, written once; totals from the counts, numbered in topic-name
-    order as they are written; one shuffle by word to compute each word's
-    topic count and topic order. The weights carry the topic ids, so the
-    classifier's narrow lookup is a column-pruned read of the weights.
+
+def model_from_counts(counts_all: DataFrame) -> TopicModel:
+    """A model from the written output of ``counts_with_topics``.
+
+    Plan: totals from the counts, numbered in topic-name order as they are
+    written; one shuffle by word to compute each word's topic count and topic
+    order. The weights carry the topic ids, so the classifier's narrow lookup
+    is a column-pruned read of the weights.
     """
-    counts_all = materialize(counts_with_topics(corpus, stop_words), "word-topic-counts")
     totals = materialize(
         topic_totals_from_counts(counts_all)
         .orderBy("topic")

@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 from topiclens.functions.codec import decode_leaderboard, decode_word_model as decode_model
 from topiclens.functions.codec import encode_leaderboard, encode_word_model
+from topiclens.operators import dumps as D
 from topiclens.operators import model as M
 from topiclens.operators import trends as R
 from topiclens.plans.classification import CLASSIFIED_CTES, STORED_MODEL_CTES, classified_with_stored_model
-from topiclens.plans.training import STOP_WORDS_CTE as STOP_WORDS_CTE_REF, TRAINED_MODEL_CTES
+from topiclens.plans.training import MODEL_COLUMNS, STOP_WORDS_CTE as STOP_WORDS_CTE_REF, TRAINED_MODEL_CTES, trained_model_ctes
 from topiclens.plans.inputs import comments_corpus, stop_words, table
 from topiclens.operators.materialize import materialize
 from topiclens.session import fresh_path
 from topiclens.sources import tables as S
+from topiclens.sources.corpus import ingest_corpus_dumps
 
 
 def decode_word_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,55 +93,51 @@ def retrain_and_upsert_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequential_retrain_by_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(word, topic, tf, last_dump): the stored model after one retraining
-    round per corpus dump, in dump-name order.
-
-    Each round would train on one dump's rows alone and upsert totals and
-    word model into the state left by the previous round. Since an upsert
-    replaces a whole word (or topic), the final state keeps, for each word,
-    the model of the last dump holding it, and for each topic the total of
-    the last dump labelling it. So all rounds run as one job: tokens are
-    counted once per (dump, word, topic), each word keeps the rows of its
-    latest dump (a window over at most dumps x topics rows), and the result
-    is upserted once. No driver loop over dumps, no per-round shuffles.
+    """(word, topic, tf, last_dump): the stored model after one retraining round per corpus dump, in name order.
+
+    Each round trains on one dump's rows alone and upserts totals and word
+    model into the state that the round before left. The texts are counted
+    once for all rounds; a round reads its own dump's counts.
     """
-    stops = stop_words(spark, data_dir)
-    corpus = (
-        table(spark, data_dir, "comments")
-        .where(F.col("subreddit").isNotNull())
-        .select("dump", F.col("subreddit").alias("topic"), "body")
-    )
-    counts_all = materialize(M.counts_with_topics(corpus, stops, by=("dump",)), "dump-word-topic-counts")
-    totals = M.topic_totals_from_counts(counts_all, by=("dump",))
-    latest_topic = Window.partitionBy("topic")
-    new_totals = (
-        totals.withColumn("last", F.max("dump").over(latest_topic))
-        .where(F.col("dump") == F.col("last"))
-        .select(F.col("topic").alias("subreddit"), "word_count")
-    )
-    S.write_table(
-        S.upsert_topic_totals(table(spark, data_dir, "topic_totals").select("subreddit", "word_count"), new_totals),
-        fresh_path(spark, "topic_totals"),
-    )
-    latest_word = Window.partitionBy("word")
-    retrained = (
-        counts_all.where(F.col("word").isNotNull())
-        .withColumn("last", F.max("dump").over(latest_word))
-        .where(F.col("dump") == F.col("last"))
-        .join(totals, ["dump", "topic"])
-    )
-    weights = M.term_frequency(retrained).withColumn(
-        "word_rank", F.row_number().over(latest_word.orderBy(F.desc("n"), F.asc("topic"))).cast("int")
-    )
-    new = encode_word_model(weights.withColumnRenamed("dump", "last_dump"), keep=("last_dump",))
-    stored = table(spark, data_dir, "word_freq").select(
-        "word", "counts", F.lit(None).cast("string").alias("last_dump")
-    )
-    kept = stored.join(new.select("word"), "word", "left_anti")
-    words = S.write_table(kept.unionByName(new), fresh_path(spark, "word_freq"))
+    corpus = table(spark, data_dir, "comments").where("subreddit IS NOT NULL").select("dump", F.col("subreddit").alias("topic"), "body")
+    path = fresh_path(spark, "dump-counts")
+    D.store_dump_counts(corpus, stop_words(spark, data_dir), path)
+    all_totals = table(spark, data_dir, "topic_totals").select("subreddit", "word_count")
+    words = table(spark, data_dir, "word_freq").select("word", "counts", F.lit(None).cast("string").alias("last_dump"))
+    for dump in D.stored_dumps(spark, path):
+        counts = D.dump_counts(spark, path, dump)
+        totals = M.topic_totals_from_counts(counts)
+        all_totals = S.write_table(S.upsert_topic_totals(all_totals, S.totals_to_stored(totals)), fresh_path(spark, "topic_totals"))
+        ranked = M.rank_topics_per_word(M.term_frequency(counts.where("word IS NOT NULL").join(totals, "topic")))
+        new = encode_word_model(ranked).withColumn("last_dump", F.lit(dump))
+        kept = words.join(new.select("word"), "word", "left_anti")
+        words = S.write_table(kept.unionByName(new), fresh_path(spark, "word_freq"))
     return decode_model(words, keep=("last_dump",)).select("word", "topic", "tf", "last_dump")
 
 
+def update_model_by_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(word, topic, n, tf, itf, word_rank): the model after adding all dumps one by one and withdrawing the first.
+
+    The result is stored as totals and word model tables. No step reads
+    another dump's texts or counts.
+    """
+    columns = ["dump", F.col("subreddit").alias("topic"), "body"]
+    parsed = table(spark, data_dir, "comments").where("subreddit IS NOT NULL").select(*columns)
+    raw = ingest_corpus_dumps(table(spark, data_dir, "comment_lines")).select(*columns)
+    path = fresh_path(spark, "dump-counts")
+    D.store_dump_counts(parsed.union(raw), stop_words(spark, data_dir), path)
+    counts, names = None, D.stored_dumps(spark, path)
+    for dump in names:
+        counts = materialize(D.add_dump(counts, D.dump_counts(spark, path, dump)), "model-counts")
+    if names:
+        counts = materialize(D.withdraw_dump(counts, D.dump_counts(spark, path, names[0])), "model-counts")
+    else:
+        counts = spark.createDataFrame([], "word string, topic string, n long")
+    model = M.model_from_counts(counts.select("word", "topic", "n"))
+    S.store_model(model, fresh_path(spark, "topic_totals"), fresh_path(spark, "word_freq"))
+    return model.weights.select(*MODEL_COLUMNS)
+
+
 def read_leaderboard(spark: SparkSession, data_dir: str, category: str = R.LIVE_BOARD) -> DataFrame:
     """(position, topic, n_messages): the decoded entries of one board."""
     board = S.board_row(table(spark, data_dir, "leaderboard"), category)
@@ -279,3 +277,14 @@ SELECT word, topic, tf, NULL::VARCHAR AS last_dump FROM entries
 WHERE word NOT IN (SELECT word FROM last_dump)
 UNION ALL
 SELECT word, topic, tf, last_dump FROM retrained"""
+
+# All dumps but the first by name, trained on together.
+UPDATE_MODEL_BY_DUMP_SQL = "WITH " + trained_model_ctes(corpus_sql="""
+    WITH rows_ AS (
+        SELECT dump, subreddit AS topic, body FROM comments
+        UNION ALL
+        SELECT dump, line::JSON->>'subreddit', line::JSON->>'body'
+        FROM comment_lines WHERE json_valid(line) AND json_type(line::JSON) = 'OBJECT'
+    )
+    SELECT topic, body FROM rows_ WHERE topic IS NOT NULL AND dump > (SELECT min(dump) FROM rows_ WHERE topic IS NOT NULL)""") + """
+SELECT word, topic, n, tf, itf, word_rank::INTEGER AS word_rank FROM model"""
