@@ -36,6 +36,7 @@ PERCENT = 85  # least similarity, likewise
 MIN_ELEMENTS = 2  # of a signature, unless nothing else is left; 1 below ``PERCENT``, where more groups share the elements
 DEALS = 5
 TASK_SHINGLES = 500_000  # whose signatures one task links
+HELD_SIGNATURES = 500_000  # that a task gathers before it links them and sends them on
 BLOCK_ELEMENTS = 400_000  # shingles in a block of sets that are compared with one another
 BROADCAST_ROWS = 4_000_000
 
@@ -137,8 +138,40 @@ def _stars(key: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     head[1:] = key[1:] != key[:-1]
     low = node[head][np.cumsum(head) - 1] if len(key) else node
     link = node != low
-    pairs = np.unique(np.stack([node[link], low[link]], 1), axis=0)
-    return key[head], node[head], pairs[:, 0], pairs[:, 1]
+    a, b = node[link], low[link]
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    new = np.ones(len(a), bool)
+    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    return key[head], node[head], a[new], b[new]
+
+
+_SIGNED = ["bucket", "keys", "nodes", "counts", "linked"]
+
+
+def _deal(key: np.ndarray, node: np.ndarray, a: np.ndarray, b: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One row per bucket with its signatures, each set named once, and the links found already.
+
+    A row for each signature would take twice the room.
+    """
+    bucket = (key.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+    order = np.lexsort((node, bucket))
+    key, node, bucket = key[order], node[order], bucket[order]
+    run = np.flatnonzero(np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (node[1:] != node[:-1])]))
+    count = np.diff(np.append(run, len(key))).astype(np.int32)
+    begin = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
+    end = np.append(begin[1:], len(key))
+    first, last = np.searchsorted(run, begin), np.searchsorted(run, end)
+    spans = list(zip(begin.tolist(), end.tolist(), first.tolist(), last.tolist(), strict=True))
+    links = np.array_split(np.stack([a, b], 1), len(spans))  # any bucket will do, so all get the same share
+    columns = [
+        pa.array(bucket[begin], pa.int64()),
+        pa.array([key[i:j].tobytes() for i, j, _, _ in spans], pa.binary()),
+        pa.array([node[run[i:j]].tobytes() for _, _, i, j in spans], pa.binary()),
+        pa.array([count[i:j].tobytes() for _, _, i, j in spans], pa.binary()),
+        pa.array([part.tobytes() for part in links], pa.binary()),
+    ]
+    return pa.record_batch(columns, names=_SIGNED)
 
 
 def _candidate_links(docs: DataFrame, n_shingles: int, shingle: int, percent: int) -> DataFrame:
@@ -149,6 +182,7 @@ def _candidate_links(docs: DataFrame, n_shingles: int, shingle: int, percent: in
     ``n_shingles`` of all texts sets the number of partitions, so that what a
     task holds doesn't grow with the corpus.
     """
+    buckets = n_shingles // TASK_SHINGLES + 1
 
     def sign(batches):
         held, size = [], 0
@@ -157,27 +191,27 @@ def _candidate_links(docs: DataFrame, n_shingles: int, shingle: int, percent: in
             key, owner = signatures(sets, bounds, percent)
             held.append((key, set_hashes(sets, bounds)[owner]))
             size += len(key)
-            if size > 2_000_000:
-                yield from merged(held)
+            if size > HELD_SIGNATURES:
+                yield merged(held)
                 held, size = [], 0
-        yield from merged(held)
+        if size:
+            yield merged(held)
 
     def merged(held):
-        if held:
-            key, node, a, b = _stars(*map(np.concatenate, zip(*held, strict=True)))
-            yield pa.record_batch([pa.array(key), pa.array(node), pa.nulls(len(key), pa.int64())], names=["key", "a", "b"])
-            yield pa.record_batch([pa.array(a), pa.array(a), pa.array(b)], names=["key", "a", "b"])
+        return _deal(*_stars(*map(np.concatenate, zip(*held, strict=True))), buckets)
 
     def link(batches):
-        held = pa.Table.from_batches(batches, pa.schema([("key", pa.int64()), ("a", pa.int64()), ("b", pa.int64())]))
-        known = held.filter(held["b"].is_valid())
-        held = held.filter(held["b"].is_null())
-        _, _, a, b = _stars(held["key"].to_numpy(), held["a"].to_numpy())
-        yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
-        yield from known.select(["a", "b"]).to_batches()
-
-    signed = docs.select("text").mapInArrow(sign, "key long, a long, b long")
-    return signed.repartition(n_shingles // TASK_SHINGLES + 1, "key").mapInArrow(link, "a long, b long")
+        held = {name: [] for name in _SIGNED}
+        for batch in batches:
+            for name in _SIGNED[1:]:
+                held[name] += batch[name].to_pylist()
+        key, node, links = (np.frombuffer(b"".join(held[name]), np.int64) for name in ("keys", "nodes", "linked"))
+        node = np.repeat(node, np.frombuffer(b"".join(held["counts"]), np.int32))
+        _, _, a, b = _stars(key, node)
+        yield pa.record_batch([pa.array(np.concatenate(x)) for x in ((a, links[::2]), (b, links[1::2]))], names=["a", "b"])
+
+    signed = docs.select("text").mapInArrow(sign, "bucket long, keys binary, nodes binary, counts binary, linked binary")
+    return signed.repartition(buckets, "bucket").mapInArrow(link, "a long, b long")
 
 
 def _compare(rows: pa.Table, percent: int) -> pa.RecordBatch:

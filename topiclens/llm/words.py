@@ -12,6 +12,8 @@ tab, form feed and carriage return. Null texts count as empty ones.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -48,8 +50,17 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), self.per_text)
 
 
+def release_memory() -> None:
+    """Give back what earlier tasks of this worker process freed but its allocators still hold."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # the GNU C library has it
+        trim(0)
+
+
 def steps(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``STEP_BYTES`` of text at most."""
+    release_memory()
     for batch in batches:
         size = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         total = np.cumsum(size, dtype=np.int64)
