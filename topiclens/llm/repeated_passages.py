@@ -31,12 +31,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topiclens.llm.words import buffers, running_hash, span_hash
+from topiclens.llm.words import buffers, release_memory, running_hash, span_hash
 from topiclens.plans.inputs import table
 
 SIZE = 50
 PREFIX = 20
-GROUP_BYTES = 24 << 20  # text in a group of documents, and so in one step of a task
+GROUP_BYTES = 12 << 20  # text in a group of documents, and so in one step of a task
 _PIECE = (1 << 20) - SIZE  # strings hashed at once
 
 _SENT = "bucket int, grp int, rank binary, run binary, doc binary"
@@ -87,6 +87,7 @@ def _runs(data: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _group(docs: pa.Table) -> Group:
+    release_memory()
     docs = docs.select(["doc_id", "text"]).sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
     texts = docs["text"].chunk(0) if docs.num_rows else pa.array([], pa.string())
     data, bounds = buffers(texts)
