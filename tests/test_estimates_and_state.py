@@ -6,6 +6,7 @@ import pytest
 
 from topiclens.operators.trends import approx_distinct_authors
 from topiclens.streaming.live import running_counts
+from topiclens.streaming.snapshots import Snapshots
 
 
 def test_author_estimates_are_within_five_percent(spark):
@@ -16,6 +17,7 @@ def test_author_estimates_are_within_five_percent(spark):
 
 def test_missing_snapshot_stops_the_stream(spark, scratch):
     counts = spark.createDataFrame([("a", 2)], "topic string, n_messages long")
-    assert running_counts(spark, scratch + "/state", 0, counts).first().n_messages == 2
+    snapshots = Snapshots(spark, scratch + "/state", "topic string, n_messages long")
+    assert running_counts(snapshots.before(0), counts).first().n_messages == 2
     with pytest.raises(RuntimeError, match="state of batch 4"):
-        running_counts(spark, scratch + "/state", 5, counts)
+        running_counts(snapshots.before(5), counts)
