@@ -10,7 +10,7 @@ from topiclens.operators import reach
 from topiclens.operators.classify import classify
 from topiclens.operators.materialize import materialize
 from topiclens.plans.classification import CLASSIFIED_CTES, STORED_MODEL_CTES, stored_model
-from topiclens.plans.inputs import feed_messages, stop_words, table
+from topiclens.plans.inputs import feed_messages, stop_words
 from topiclens.plans.training import TRAINED_MODEL_CTES, trained_model
 
 
