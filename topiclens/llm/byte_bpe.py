@@ -31,6 +31,10 @@ LONG_TEXT = 1 << 16
 # Every match ends where white space follows a visible character.
 _SAFE_END = re.compile(r"[!-~](?=[ \n\t])")
 
+# White space as the split pattern understands it; the regex engine gives up on very long runs.
+_BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LONG_BLANK = re.compile(rf"(?<!{_BLANK}){_BLANK}{{4096,}}")
+
 
 @lru_cache(maxsize=2)
 def load_encoding(rank_file: str) -> tiktoken.Encoding:
@@ -49,9 +53,20 @@ def safe_parts(text: str, size: int = LONG_TEXT) -> Iterator[str]:
     yield text[at:]
 
 
+def _encode_part(encoding: tiktoken.Encoding, part: str) -> Iterator[int]:
+    """The ids of a part. A long run of white space is one match, but for its last character if more text follows."""
+    at = 0
+    for run in _LONG_BLANK.finditer(part):
+        end = run.end() - (run.end() < len(part))
+        yield from encoding.encode_ordinary(part[at : run.start()])
+        yield from encoding._encode_single_piece(part[run.start() : end])
+        at = end
+    yield from encoding.encode_ordinary(part[at:])
+
+
 def encode_text(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
     """The ids of a text; none for a null or empty one."""
-    return np.array([i for part in safe_parts(text or "") for i in encoding.encode_ordinary(part)], "<u4")
+    return np.array([i for part in safe_parts(text or "") for i in _encode_part(encoding, part)], "<u4")
 
 
 def encode(docs: DataFrame, rank_file: str, id_column: str = "doc_id") -> DataFrame:
