@@ -17,3 +17,13 @@ def test_a_longer_span_of_the_field_is_kept():
     (base, spans), (_, alone), (inner, within) = secrets.find_spans(pa.array([longer, same, quoted]), field)
     assert base == [(0, 0, 17)] and (0, len(secrets.PATTERNS), len(longer)) in spans
     assert alone == [(0, 0, len(same))] and within == inner == [(1, 0, 20)]
+
+
+def test_places_count_code_points_in_long_texts():
+    weight = np.zeros((secrets.BUCKETS, 3), np.float32)
+    weight[:, secrets.BEGIN] = 1
+    field = secrets.Field(weight, np.zeros((3, 3)))
+    text = "é \U0001f600 üüüüüüüü-1 " * 20_000  # a made-up secret, again and again
+    (base, spans), (_, nothing) = secrets.find_spans(pa.array([text, None]), field)
+    assert base == nothing == [] and len(spans) == 20_000
+    assert {text[a:b] for a, _, b in spans} == {"üüüüüüüü-1"}

@@ -18,6 +18,13 @@ from pyspark.sql import functions as F
 Model = TypeVar("Model")
 
 
+def passage(size: int) -> Column:
+    """Column ``text``, or a passage of at most ``size`` bytes, which the text's hash picks, where it is longer."""
+    chars = size // 4  # a character has four bytes at most
+    begin = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
+    return F.when(F.octet_length("text") > size, F.substring("text", begin, F.lit(chars))).otherwise(F.col("text"))
+
+
 def hashed_sample(rows: DataFrame, kind: Column, size: int) -> DataFrame:
     """Of the distinct texts for which ``kind`` holds, a row for each of the ``size`` with the smallest hashes, or for all if there are fewer.
 

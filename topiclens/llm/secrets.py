@@ -11,6 +11,8 @@ wording. Tags are decoded by Viterbi over whole texts.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topiclens.llm.sampled_fit import fit_in_task, hashed_sample
+from topiclens.llm.sampled_fit import fit_in_task, hashed_sample, passage
 from topiclens.llm.words import Words, buffers, count_per_text, find_words, mix, steps
 from topiclens.plans.inputs import table
 
@@ -37,7 +39,7 @@ MIN_VALUE = 8
 OUT, BEGIN, INSIDE = range(3)
 BUCKETS = 1 << 16
 SAMPLE = 4000  # texts with pattern matches, and as many without, that the field learns from at most
-SAMPLE_BYTES = 1 << 15
+SAMPLE_BYTES = 1 << 15  # of a training text; the field learns from a passage of a longer one
 CAUTION = 2.0  # added to the score of "outside" when tagging
 AROUND = "\"'`,;()[]{}<>"  # may stand around a secret in its token
 CHAIN = 32  # tokens of a training sequence
@@ -196,21 +198,24 @@ def find_spans(texts: pa.Array, field: Field) -> list[tuple[list, list]]:
     found = []
     for i in range(len(texts)):
         known = base.get(i, [])
-        added = []
+        reach = list(accumulate((e for _, _, e in known), max))  # how far the first spans extend
+        added, byte, start = [], bounds[i], 0
         for a, _, b in more.get(i, []):
-            start = len(data[bounds[i] : words.start[a]].tobytes().decode())
+            start += np.count_nonzero(data[byte : words.start[a]] & 0xC0 != 0x80)  # bytes that begin a code point
+            byte = words.start[a]
             span = data[words.start[a] : words.end[b]].tobytes().decode()
             end = start + len(span)
             first, last = end - len(span.lstrip(AROUND)), start + len(span.rstrip(AROUND))
-            if end - start >= MIN_VALUE and not any(s <= first and last <= e for s, _, e in known):
-                added.append((start, len(PATTERNS), end))
+            before = bisect_right(known, first, key=lambda s: s[0])
+            if end - start >= MIN_VALUE and not (before and last <= reach[before - 1]):
+                added.append((int(start), len(PATTERNS), int(end)))
         found.append((known, sorted(known + added) if added else known))
     return found
 
 
 def fit(docs: DataFrame) -> Field:
     """Train the field on at most ``SAMPLE`` texts with pattern matches and as many without, picked by a hash."""
-    texts = docs.select("text").where(F.octet_length("text").between(1, SAMPLE_BYTES))
+    texts = docs.select(passage(SAMPLE_BYTES).alias("text")).where("text != ''")
     hit = F.col("text").rlike(_ANY)
     picked = [hashed_sample(texts, c, SAMPLE) for c in (hit, ~hit)]
     return fit_in_task(picked, lambda sample: train(sample["text"]))

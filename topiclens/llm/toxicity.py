@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from topiclens.llm.labels import join_labels
-from topiclens.llm.sampled_fit import fit_in_task, hashed_sample
+from topiclens.llm.sampled_fit import fit_in_task, hashed_sample, passage
 from topiclens.llm.words import _LOWER, _SPACE, Words, buffers, find_words, steps
 from topiclens.plans.inputs import table
 
@@ -27,7 +27,7 @@ BUCKETS = 1 << 17  # of hashed n-grams
 GRAMS = (3, 4, 5)  # bytes, the spaces around a word included
 PASSAGE = 8  # words that are averaged
 SAMPLE = 3000  # training texts of each class at most
-SAMPLE_BYTES = 1 << 16  # longer texts are left out of training, never out of scoring
+SAMPLE_BYTES = 1 << 16  # of a training text; a longer one is learned from by a passage, but scored as a whole
 THRESHOLD = 0.3
 TOXIC_WEIGHT = 0.25
 
@@ -184,7 +184,7 @@ def score(texts: pa.Array, model: Model) -> np.ndarray:
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Train on at most ``SAMPLE`` toxic and as many other labelled texts, picked by a hash of the text."""
     known = join_labels(docs.select("doc_id", "text"), labels, "toxic", "inner")
-    known = known.where(F.octet_length("text").between(1, SAMPLE_BYTES)).select("text", "toxic")
+    known = known.select(passage(SAMPLE_BYTES).alias("text"), "toxic").where("text != ''")
     picks = [hashed_sample(known, F.col("toxic") == c, SAMPLE) for c in (0, 1)]
     return fit_in_task(picks, lambda sample: train(sample["text"], sample["toxic"].to_numpy()))
 
