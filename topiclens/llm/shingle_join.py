@@ -12,14 +12,18 @@ band has some more groups than needed, so such light signatures can be left
 out; a set with too many of them is dealt again by another hash. No similar
 pair is lost.
 
-Sets that share signatures, directly or through others, are then compared
+Sets that share signatures, directly or through others, form a candidate
+group. Passages that many documents share can make a group of most of them,
+so groups are split first: with shingles ranked from rare to frequent, two
+similar sets have one of their rarest shingles in common, while unrelated
+texts with the same passage have not. What stays together is compared
 exactly, in blocks. Equal sets count as one throughout, and a block returns
 a spanning forest of its links instead of all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +43,8 @@ TASK_SHINGLES = 500_000  # whose signatures one task links
 HELD_SIGNATURES = 500_000  # that a task gathers before it links them and sends them on
 BLOCK_ELEMENTS = 400_000  # shingles in a block of sets that are compared with one another
 BROADCAST_ROWS = 4_000_000
+COUNTERS = 1 << 20  # that shingles share by hash when their frequencies are ranked
+COUNTER_PARTS = 64
 
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -97,8 +103,8 @@ def signatures(sets: np.ndarray, bounds: np.ndarray, percent: int = PERCENT) ->
     found, owners = [], []
     for below in (0, 1):
         band = own - below
-        # the largest set that meets others in this band sets the number of differences to allow for
-        differ = 2 * (100 - percent) * (edges[band + 2] - 1) // (100 + percent)
+        # the largest set of this band and the largest that meets it here set the number of differences to allow for
+        differ = (100 - percent) * (edges[band + 1] + edges[band + 2] - 2) // (100 + percent)
         left = np.flatnonzero((band >= 0) & (differ > 0) & (size > 0))
         for deal in range(DEALS):
             if not len(left):
@@ -174,21 +180,22 @@ def _deal(key: np.ndarray, node: np.ndarray, a: np.ndarray, b: np.ndarray, bucke
     return pa.record_batch(columns, names=_SIGNED)
 
 
-def _candidate_links(docs: DataFrame, n_shingles: int, shingle: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` between sets that share a signature: each with the smallest set of that signature.
+def _shared_keys(docs: DataFrame, n_keys: int, shingle: int, keys: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Links ``(a, b)`` between sets that share a key: each with the smallest set of that key.
 
-    Sets that meet in one task are linked there and send the signature on
-    once, so a signature that very many texts share doesn't travel with them.
-    ``n_shingles`` of all texts sets the number of partitions, so that what a
-    task holds doesn't grow with the corpus.
+    ``keys`` takes a batch, its sets and their bounds, and returns all keys
+    and the index of the set each belongs to. Sets that meet in one task are
+    linked there and send the key on once, so a key that very many texts
+    share doesn't travel with them. ``n_keys`` sets the number of partitions,
+    so that what a task holds doesn't grow with the corpus.
     """
-    buckets = n_shingles // TASK_SHINGLES + 1
+    buckets = n_keys // TASK_SHINGLES + 1
 
     def sign(batches):
         held, size = [], 0
         for batch in steps(batches):
             sets, bounds = shingle_sets(batch["text"], shingle)
-            key, owner = signatures(sets, bounds, percent)
+            key, owner = keys(batch, sets, bounds)
             held.append((key, set_hashes(sets, bounds)[owner]))
             size += len(key)
             if size > HELD_SIGNATURES:
@@ -210,10 +217,62 @@ def _candidate_links(docs: DataFrame, n_shingles: int, shingle: int, percent: in
         _, _, a, b = _stars(key, node)
         yield pa.record_batch([pa.array(np.concatenate(x)) for x in ((a, links[::2]), (b, links[1::2]))], names=["a", "b"])
 
-    signed = docs.select("text").mapInArrow(sign, "bucket long, keys binary, nodes binary, counts binary, linked binary")
+    signed = docs.mapInArrow(sign, "bucket long, keys binary, nodes binary, counts binary, linked binary")
     return signed.repartition(buckets, "bucket").mapInArrow(link, "a long, b long")
 
 
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _frequency_ranks(docs: DataFrame, shingle: int) -> np.ndarray:
+    """The rank of each counter when all are ordered by how many shingles of all texts fall on them.
+
+    A shingle stands out when it occurs more often than a few times the root
+    of its counter's average, so a fixed 4 MB are enough at any size. Ranks
+    only decide how well groups split, never which sets are found similar.
+    """
+
+    def count(batches):
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in steps(batches):
+            total += np.bincount(_counter(shingle_sets(batch["text"], shingle)[0]), minlength=COUNTERS)
+        yield packed(dict(enumerate(total.reshape(COUNTER_PARTS, -1))))
+
+    def add(batches):
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist(), strict=True):
+                totals[part] = totals.get(part, 0) + np.frombuffer(counts, np.int64)
+        yield packed(totals)
+
+    def packed(totals):
+        columns = [pa.array(totals.keys(), pa.int64()), pa.array([c.tobytes() for c in totals.values()], pa.binary())]
+        return pa.record_batch(columns, names=["part", "counts"])
+
+    rows = docs.select("text").mapInArrow(count, "part long, counts binary")
+    total = np.zeros((COUNTER_PARTS, COUNTERS // COUNTER_PARTS), np.int64)
+    for row in rows.repartition(COUNTER_PARTS, "part").mapInArrow(add, rows.schema).collect():
+        total[row["part"]] = np.frombuffer(row["counts"], np.int64)
+    ranks = np.empty(COUNTERS, np.int32)
+    ranks[np.argsort(total.ravel(), kind="stable")] = np.arange(COUNTERS, dtype=np.int32)
+    return ranks
+
+
+def rarest(sets: np.ndarray, bounds: np.ndarray, percent: int, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of each set, and the index of the set each belongs to.
+
+    Similar sets share ``percent`` of either one's shingles, so they can't
+    differ in all of a set's others and one more, taken in the same order.
+    """
+    size = np.diff(bounds)
+    owner = np.repeat(np.arange(len(size)), size)
+    order = np.lexsort((sets, ranks[_counter(sets)], owner))
+    place = np.arange(len(sets)) - np.repeat(bounds[:-1], size)
+    chosen = order[place <= (size - -(-percent * size // 100))[owner]]
+    return sets[chosen], owner[chosen]
+
+
 def _compare(rows: pa.Table, percent: int) -> pa.RecordBatch:
     """Compare one block of sets exactly, or two blocks with each other.
 
@@ -296,16 +355,30 @@ def join_similar(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
     found = materialize(docs.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, node long"), "sets")
     known = docs.where(F.col("doc_id").isNotNull())
 
-    # one document for each distinct set that has candidates, and how many blocks its candidates make
+    # one document for each distinct set that shares a signature
     n_shingles = found.agg(F.sum("n_shingles")).first()[0] or 0
-    near = connected_components(_candidate_links(known, n_shingles, shingle, percent)).withColumnRenamed("component", "candidate")
+    signed = _shared_keys(known.select("text"), n_shingles, shingle, lambda batch, sets, bounds: signatures(sets, bounds, percent))
+    near = connected_components(signed).withColumnRenamed("component", "candidate")
     near = found.groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).join(near, "node")
     near = materialize(near, "candidates")
+
+    def texts_of(sets: DataFrame) -> DataFrame:
+        return known.join(F.broadcast(sets) if sets.count() <= BROADCAST_ROWS else sets, "doc_id").drop("doc_id")
+
+    # split candidate groups by the rarest shingles, and see how many blocks the rest of each makes
+    grouped = texts_of(near.select("doc_id", "candidate"))
+    ranks = _frequency_ranks(grouped, shingle)
+
+    def rarest_in_group(batch, sets, bounds):
+        rare, owner = rarest(sets, bounds, percent, ranks)
+        return mix(rare ^ mix(batch["candidate"].to_numpy().view(np.uint64))[owner]).view(np.int64), owner
+
+    split = connected_components(_shared_keys(grouped, n_shingles * (100 - percent) // 100, shingle, rarest_in_group))
+    near = materialize(near.drop("candidate").join(split.withColumnRenamed("component", "candidate"), "node"), "candidates")
     weight = F.sum(F.greatest("n_shingles", F.lit(200)))
     blocks = near.groupBy("candidate").agg(F.ceil(weight / BLOCK_ELEMENTS).cast("int").alias("blocks"))
     near = near.join(blocks, "candidate").select("doc_id", "node", "candidate", "blocks", "copies")
-    picked = known.join(F.broadcast(near) if near.count() <= BROADCAST_ROWS else near, "doc_id").drop("doc_id")
-    sets = picked.mapInArrow(lambda batches: _with_elements(batches, shingle), "node long, candidate long, blocks int, copies long, elements binary")
+    sets = texts_of(near).mapInArrow(lambda batches: _with_elements(batches, shingle), "node long, candidate long, blocks int, copies long, elements binary")
 
     # every pair of blocks of one candidate group is a unit of comparison
     block = F.pmod(F.xxhash64("node"), "blocks").cast("int")
