@@ -26,3 +26,13 @@ def test_a_widespread_shingle_is_not_among_the_rarest():
     sets = np.array([3, 7, 9, 11, 12], np.uint64)
     found, owner = shingle_join.rarest(sets, np.array([0, 5, 5]), 80, ranks)
     assert found.tolist() == [3, 9] and owner.tolist() == [0, 0]
+
+
+def test_join_of_an_empty_table_and_of_texts_without_words(spark):
+    schema = "doc_id long, text string, candidate string"
+    assert shingle_join.join_similar(spark.createDataFrame([], schema)).collect() == []
+    rows = [(1, None, "x"), (2, "", "x"), (None, "a b c d e", "x"), (4, "a b c d e", None), (5, "A b c d  e", "x")]
+    found = shingle_join.join_similar(spark.createDataFrame(rows, schema)).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id, r.n_links) for r in found} == {
+        (1, 0, 1, 0), (2, 0, 2, 0), (None, 2, 4, 2), (4, 2, 4, 2), (5, 2, 4, 2),
+    }
