@@ -25,6 +25,15 @@ def test_finds_national_numbers_and_spelled_out_addresses(spark):
     assert not any(row.base_spans for row in found)
 
 
+def test_learns_from_every_text(spark):
+    # A few numbers, made up for the test, among very many texts without any.
+    texts = [f"call me at +1 ({200 + i}) 555-{1000 + 7 * i} soon" for i in range(150)] + [f"item {10**15 + 977 * i} is sold" for i in range(150)]
+    docs = spark.createDataFrame(list(enumerate(["call me at (310) 555-4510 soon", *texts])), "doc_id long, text string")
+    many = spark.range(1_000, 3_000_000).selectExpr("id AS doc_id", "'nothing to find' AS text")
+    row = personal_data.find_personal_data(docs.union(many)).where("doc_id = 0").first()
+    assert [(s.start, s.stop) for s in row.spans] == [(11, 25)]
+
+
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",

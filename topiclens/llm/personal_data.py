@@ -44,7 +44,6 @@ MARK = "\x01"  # set around matches; a text's own are read as another control ch
 
 STEP = 256  # parts of a text whose lengths are added up at once
 PLACE = 4096  # code points; matches are compared with those in the same stretch of text
-SAMPLE = 20_000  # distinct texts whose candidates the trees learn from, at most about
 CONTEXT = 24  # characters looked at on either side
 HELD_OUT = 3  # one text in so many is for calibration
 PRECISION = 0.95  # share of confirmed ones among the held-out candidates that are selected
@@ -151,24 +150,22 @@ def _tree(node, field) -> Column:
 
 
 def fit(docs: DataFrame):
-    """Boost trees on a sample of candidates, labelled by whether a strict pattern of their kind confirms them.
+    """Boost trees on the candidates of all distinct texts, labelled by whether a strict pattern of their kind confirms them.
 
-    Returns a function from a candidate's column to whether it is selected;
-    without candidates of both labels none is.
+    Candidates that look the same to the trees are counted and learned from
+    as one row of that weight. Returns a function from a candidate's column
+    to whether it is selected; without candidates of both labels none is.
     """
     held_out = (F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0).alias("held_out")
-    # a text's hash decides, so that the model doesn't depend on how rows are stored
-    share = min(1.0, SAMPLE / max(docs.count(), 1))
-    picked = docs.where(F.pmod(F.xxhash64("text", F.lit(SAMPLE)), F.lit(1 << 20)) < share * (1 << 20))
-    picked = picked.select("loose", F.xxhash64("text").alias("hash"), held_out).dropDuplicates(["hash"])
-    rows = picked.select("held_out", F.explode("loose").alias("c"))
+    texts = docs.select("loose", F.xxhash64("text").alias("hash"), held_out).dropDuplicates(["hash"])
+    rows = texts.select("held_out", F.explode("loose").alias("c"))
     rows = rows.select("held_out", "c.kind", F.col("c.confirmed").cast("double").alias("label"), *[f"c.{f}" for f in FEATURES])
-    rows = rows.repartition(4).persist()
+    rows = rows.groupBy(rows.columns).agg(F.count("*").alias("n")).persist()
     try:
         learned = rows.where("NOT held_out")
         if learned.select("label").distinct().count() < 2:
             return lambda s: F.lit(False)
-        model = GBTClassifier(maxIter=8, maxDepth=3, seed=3).fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(learned))
+        model = GBTClassifier(maxIter=8, maxDepth=3, seed=3, weightCol="n").fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(learned))
         trees = [t._java_obj.rootNode() if hasattr(t, "_java_obj") else t._call_java("rootNode") for t in model.trees]
 
         def probability(field: Callable[[str], Column]) -> Column:
@@ -176,7 +173,7 @@ def fit(docs: DataFrame):
             return 1 / (1 + F.exp(-2 * margin))
 
         percent = F.floor(100 * probability(F.col)).cast("int").alias("percent")
-        levels = rows.where("held_out").groupBy("kind", percent).agg(F.sum("label").alias("confirmed"), F.count("*").alias("n")).collect()
+        levels = rows.where("held_out").groupBy("kind", percent).agg(F.sum(F.col("label") * F.col("n")).alias("confirmed"), F.sum("n").alias("n")).collect()
     finally:
         rows.unpersist()
     least = {kind: _threshold([(r.percent, r.confirmed, r.n) for r in levels if r.kind == kind]) for kind in range(len(KINDS))}
