@@ -58,16 +58,18 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.slot: dict[int, int] = {}
+        # Plain arrays: a dict takes several times the memory, in every worker process.
+        self.keys = np.zeros(0, np.uint64)  # hashes of the remembered pieces, ascending
+        self.slot = np.zeros(0, np.int32)  # and each one's place in ``start``
         self.start = np.zeros(1 << 16, np.int64)  # of the ids of each remembered piece; the next start ends them
         self.ids = np.zeros(1 << 18, np.uint32)
 
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, keys: list[int], pieces: list[str]) -> None:
+    def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
         found = self._plain(pieces)
-        n = len(self.slot)
+        n = len(self.keys)
         length = np.fromiter(map(len, found), np.int64, len(found))
         ends = self.start[n] + np.cumsum(length)
         if n + len(keys) >= len(self.start):
@@ -76,7 +78,18 @@ class TextEncoder:
             self.ids = np.resize(self.ids, 2 * int(ends[-1]))
         self.ids[self.start[n] : ends[-1]] = np.fromiter((i for ids in found for i in ids), np.uint32, int(length.sum()))
         self.start[n + 1 : n + 1 + len(keys)] = ends
-        self.slot.update(zip(keys, range(n, n + len(keys)), strict=True))
+        at = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, at, keys)
+        self.slot = np.insert(self.slot, at, np.arange(n, n + len(keys), dtype=np.int32))
+
+    def _known(self, keys: np.ndarray) -> np.ndarray:
+        """The place of each piece, -1 for one not met before."""
+        slots = np.full(len(keys), -1, np.int64)
+        if len(self.keys):
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            same = self.keys[at] == keys
+            slots[same] = self.slot[at[same]]
+        return slots
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and where each text's ids start and the last ones end.
@@ -95,13 +108,13 @@ class TextEncoder:
         first = np.searchsorted(start, bounds)
 
         keys, at, inverse = np.unique(hash_spans(data, start, end, self.lower), return_index=True, return_inverse=True)
-        if len(self.slot) + len(keys) > CACHED_PIECES:
+        if len(self.keys) + len(keys) > CACHED_PIECES:
             self._forget()
-        slots = np.fromiter((self.slot.get(k, -1) for k in keys.tolist()), np.int64, len(keys))
+        slots = self._known(keys)
         if new := np.flatnonzero(slots < 0).tolist():
             whole = data.tobytes()
-            self._learn(keys[new].tolist(), [whole[start[i] : end[i]].decode() for i in at[new].tolist()])
-            slots[new] = np.arange(len(self.slot) - len(new), len(self.slot))
+            self._learn(keys[new], [whole[start[i] : end[i]].decode() for i in at[new].tolist()])
+            slots[new] = np.arange(len(self.keys) - len(new), len(self.keys))
         slots = slots[inverse]
         length = self.start[slots + 1] - self.start[slots]
         ids = _gather(self.ids, self.start[slots], length)
