@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
@@ -27,3 +29,13 @@ def test_places_count_code_points_in_long_texts():
     (base, spans), (_, nothing) = secrets.find_spans(pa.array([text, None]), field)
     assert base == nothing == [] and len(spans) == 20_000
     assert {text[a:b] for a, _, b in spans} == {"üüüüüüüü-1"}
+
+
+def test_fitting_takes_little_memory_for_many_texts():
+    text = " ".join(["password=made-up-for-this-test", *(f"word{i}" for i in range(60))])
+    texts = pa.array([text] * 10_000)
+    tracemalloc.start()
+    field = secrets.train(texts, rounds=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert field.weight.any() and peak < 100e6

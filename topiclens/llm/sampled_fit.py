@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topiclens.llm.words import release_memory
+
 Model = TypeVar("Model")
 
 
@@ -49,6 +51,7 @@ def fit_in_task(samples: list[DataFrame], train: Callable[[pa.RecordBatch], Mode
         rows = rows.union(more)
 
     def run(batches):
+        release_memory()
         if batches := list(batches):
             model = train(_one_batch(pa.Table.from_batches(batches)))
             yield pa.record_batch([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])

@@ -43,6 +43,7 @@ SAMPLE_BYTES = 1 << 15  # of a training text; the field learns from a passage of
 CAUTION = 2.0  # added to the score of "outside" when tagging
 AROUND = "\"'`,;()[]{}<>"  # may stand around a secret in its token
 CHAIN = 32  # tokens of a training sequence
+CHAINS = 2048  # training sequences whose gradient is taken at once
 
 _CLASS = {name: np.isin(np.arange(256), list(chars)) for name, chars in {
     "digit": b"0123456789", "upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "lower": b"abcdefghijklmnopqrstuvwxyz", "sign": b":=\"'_/+-",
@@ -100,43 +101,63 @@ def _tags(words: Words, bounds: np.ndarray, texts: list[str]) -> np.ndarray:
     return tags
 
 
+def _chains(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Features and tags of every token in whole chains, read a step at a time."""
+    features, tags = [np.zeros((0, 5), np.uint16)], [np.zeros(0, np.int8)]
+    for batch in steps(iter([pa.record_batch([texts], names=["text"])])):
+        data, bounds = buffers(batch["text"])
+        words = find_words(data, bounds, lower=True)
+        features.append(_features(data, bounds, words).astype(np.uint16))
+        tags.append(_tags(words, bounds, batch["text"].to_pylist()).astype(np.int8))
+    x, y = np.concatenate(features), np.concatenate(tags)
+    n = len(y) // CHAIN * CHAIN
+    return x[:n].reshape(-1, CHAIN, 5), y[:n].reshape(-1, CHAIN)
+
+
+def _gradient(weight: np.ndarray, step: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What some chains add to the gradients of both parameters."""
+    score, move = weight[x].sum(2), np.exp(step)
+    local = np.exp(score - score.max(2, keepdims=True))
+    ahead, back = np.empty_like(local), np.ones_like(local)
+    ahead[:, 0] = local[:, 0] / local[:, 0].sum(1, keepdims=True)
+    for t in range(1, CHAIN):
+        ahead[:, t] = (ahead[:, t - 1] @ move) * local[:, t]
+        ahead[:, t] /= ahead[:, t].sum(1, keepdims=True)
+    for t in range(CHAIN - 2, -1, -1):
+        back[:, t] = (back[:, t + 1] * local[:, t + 1]) @ move.T
+        back[:, t] /= back[:, t].sum(1, keepdims=True)
+    belief = ahead * back
+    belief /= belief.sum(2, keepdims=True)
+    joint = ahead[:, :-1, :, None] * move * (local * back)[:, 1:, None, :]
+    joint /= joint.sum((2, 3), keepdims=True)
+    error = (belief - np.eye(3)[y]).reshape(-1, 3)
+    on_weight = np.stack([np.bincount(x.ravel(), np.repeat(error[:, s], x.shape[2]), BUCKETS) for s in range(3)], 1)
+    return on_weight, joint.sum((0, 1))
+
+
 def train(texts: pa.Array, rounds: int = 60) -> Field:
-    """Maximise the conditional likelihood of the patterns' tags by full-batch Adam."""
-    data, bounds = buffers(texts)
-    words = find_words(data, bounds, lower=True)
-    features, tags = _features(data, bounds, words), _tags(words, bounds, texts.to_pylist())
+    """Maximise the conditional likelihood of the patterns' tags by full-batch Adam.
+
+    The gradient is summed over blocks of chains, so memory is a few bytes a token.
+    """
     parameters = [np.zeros((BUCKETS, 3)), np.zeros((3, 3))]
-    n = len(tags) // CHAIN * CHAIN
-    if not n or not tags.any():
+    x, y = _chains(texts)
+    if not y.any():
         parameters[0][:, OUT] = 1.0
         return Field(parameters[0].astype(np.float32), parameters[1])
-    chains = np.arange(n).reshape(-1, CHAIN)
-    tagged = tags[chains].any(1)
-    chains = chains[tagged | (np.arange(len(chains)) % max(1, len(chains) // (4 * tagged.sum() + 1)) == 0)]
-    y, x = tags[chains], features[chains]
-    truth = np.eye(3)[y]
+    tagged = y.any(1)
+    chosen = tagged | (np.arange(len(y)) % max(1, len(y) // (4 * tagged.sum() + 1)) == 0)
+    x, y = x[chosen], y[chosen]
     pairs = np.zeros((3, 3))
     np.add.at(pairs, (y[:, :-1].ravel(), y[:, 1:].ravel()), 1)
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in parameters]
     for k in range(1, rounds + 1):
-        weight, step = parameters
-        score, move = weight[x].sum(2), np.exp(step)
-        local = np.exp(score - score.max(2, keepdims=True))
-        ahead, back = np.empty_like(local), np.ones_like(local)
-        ahead[:, 0] = local[:, 0] / local[:, 0].sum(1, keepdims=True)
-        for t in range(1, CHAIN):
-            ahead[:, t] = (ahead[:, t - 1] @ move) * local[:, t]
-            ahead[:, t] /= ahead[:, t].sum(1, keepdims=True)
-        for t in range(CHAIN - 2, -1, -1):
-            back[:, t] = (back[:, t + 1] * local[:, t + 1]) @ move.T
-            back[:, t] /= back[:, t].sum(1, keepdims=True)
-        belief = ahead * back
-        belief /= belief.sum(2, keepdims=True)
-        joint = ahead[:, :-1, :, None] * move * (local * back)[:, 1:, None, :]
-        joint /= joint.sum((2, 3), keepdims=True)
-        error = (belief - truth).reshape(-1, 3)
-        on_weight = np.stack([np.bincount(x.ravel(), np.repeat(error[:, s], x.shape[2]), BUCKETS) for s in range(3)], 1)
-        for p, (m, v), g in zip(parameters, moments, (on_weight + 0.01 * weight, joint.sum((0, 1)) - pairs), strict=True):
+        on_weight, on_step = 0.01 * parameters[0], -pairs
+        for begin in range(0, len(y), CHAINS):
+            more = _gradient(*parameters, x[begin : begin + CHAINS], y[begin : begin + CHAINS])
+            on_weight += more[0]
+            on_step += more[1]
+        for p, (m, v), g in zip(parameters, moments, (on_weight, on_step), strict=True):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
             p -= 0.1 * (m / (1 - 0.9**k)) / (np.sqrt(v / (1 - 0.99**k)) + 1e-8)
