@@ -36,3 +36,17 @@ def test_join_of_an_empty_table_and_of_texts_without_words(spark):
     assert {(r.doc_id, r.n_shingles, r.component_id, r.n_links) for r in found} == {
         (1, 0, 1, 0), (2, 0, 2, 0), (None, 2, 4, 2), (4, 2, 4, 2), (5, 2, 4, 2),
     }
+
+
+def test_near_copies_are_linked_a_few_times_whatever_the_number_of_tasks(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "TASK_SHINGLES", 200)
+    words = [f"w{i}" for i in range(400)]
+    rows = [(" ".join([*words[: 9 * k], f"other{k}", *words[9 * k :]]),) for k in range(40)]
+    texts = spark.createDataFrame(rows, "text string").repartition(20)
+    links = shingle_join._shared_keys(texts, 40 * 400, 4, lambda _, sets, bounds: shingle_join.signatures(sets, bounds))
+    assert links.count() < 10 * len(rows)
+
+
+def test_a_key_is_sent_whole_but_for_the_bytes_that_pick_its_task():
+    keys = np.array([0, 1, (1 << 40) - 1, 1 << 40, -1])
+    assert shingle_join._unpack([shingle_join._pack(keys[:2]), shingle_join._pack(keys[2:])]).tolist() == [0, 1, (1 << 40) - 1, 0, (1 << 40) - 1]

@@ -13,7 +13,8 @@ out; a set with too many of them is dealt again by another hash. No similar
 pair is lost.
 
 Sets that share signatures, directly or through others, form a candidate
-group. Passages that many documents share can make a group of most of them,
+group. A set goes by its smallest signature there, so most near copies have
+one name, and the many signatures they share link nothing twice. Passages that many documents share can make a group of most of them,
 so groups are split first: with shingles ranked from rare to frequent, two
 similar sets have one of their rarest shingles in common, while unrelated
 texts with the same passage have not. What stays together is compared
@@ -39,12 +40,13 @@ SHINGLE = 4  # words, unless the caller says otherwise
 PERCENT = 85  # least similarity, likewise
 MIN_ELEMENTS = 2  # of a signature, unless nothing else is left; 1 below ``PERCENT``, where more groups share the elements
 DEALS = 5
-TASK_SHINGLES = 500_000  # whose signatures one task links
+TASK_SHINGLES = 2_000_000  # whose signatures one task links
 HELD_SIGNATURES = 500_000  # that a task gathers before it links them and sends them on
 BLOCK_ELEMENTS = 400_000  # shingles in a block of sets that are compared with one another
 BROADCAST_ROWS = 4_000_000
 COUNTERS = 1 << 20  # that shingles share by hash when their frequencies are ranked
 COUNTER_PARTS = 64
+KEY_BYTES = 5  # of a key that are sent; the rest picks the task, and a chance match only adds a comparison
 
 _GOLD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -152,6 +154,29 @@ def _stars(key: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return key[head], node[head], a[new], b[new]
 
 
+def _names(key: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """The smallest key of each of ``n`` sets, as it is sent; -1 for a set without keys."""
+    none = 1 << 8 * KEY_BYTES
+    names = np.full(n, none)
+    np.minimum.at(names, owner, key & (none - 1))
+    return np.where(names < none, names, -1)
+
+
+def _named(names: np.ndarray) -> pa.Array:
+    return pa.array(names, mask=names < 0)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    return values.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES].tobytes()
+
+
+def _unpack(packed: list[bytes]) -> np.ndarray:
+    part = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, KEY_BYTES)
+    whole = np.zeros((len(part), 8), np.uint8)
+    whole[:, :KEY_BYTES] = part
+    return whole.view(np.int64).ravel()
+
+
 _SIGNED = ["bucket", "keys", "nodes", "counts", "linked"]
 
 
@@ -160,7 +185,7 @@ def _deal(key: np.ndarray, node: np.ndarray, a: np.ndarray, b: np.ndarray, bucke
 
     A row for each signature would take twice the room.
     """
-    bucket = (key.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+    bucket = ((key.view(np.uint64) >> np.uint64(8 * KEY_BYTES)) % np.uint64(buckets)).astype(np.int64)
     order = np.lexsort((node, bucket))
     key, node, bucket = key[order], node[order], bucket[order]
     run = np.flatnonzero(np.concatenate([[True], (bucket[1:] != bucket[:-1]) | (node[1:] != node[:-1])]))
@@ -172,8 +197,8 @@ def _deal(key: np.ndarray, node: np.ndarray, a: np.ndarray, b: np.ndarray, bucke
     links = np.array_split(np.stack([a, b], 1), len(spans))  # any bucket will do, so all get the same share
     columns = [
         pa.array(bucket[begin], pa.int64()),
-        pa.array([key[i:j].tobytes() for i, j, _, _ in spans], pa.binary()),
-        pa.array([node[run[i:j]].tobytes() for _, _, i, j in spans], pa.binary()),
+        pa.array([_pack(key[i:j]) for i, j, _, _ in spans], pa.binary()),
+        pa.array([_pack(node[run[i:j]]) for _, _, i, j in spans], pa.binary()),
         pa.array([count[i:j].tobytes() for _, _, i, j in spans], pa.binary()),
         pa.array([part.tobytes() for part in links], pa.binary()),
     ]
@@ -181,7 +206,7 @@ def _deal(key: np.ndarray, node: np.ndarray, a: np.ndarray, b: np.ndarray, bucke
 
 
 def _shared_keys(docs: DataFrame, n_keys: int, shingle: int, keys: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Links ``(a, b)`` between sets that share a key: each with the smallest set of that key.
+    """Links ``(a, b)`` between the names of sets that share a key: each with the smallest name of that key.
 
     ``keys`` takes a batch, its sets and their bounds, and returns all keys
     and the index of the set each belongs to. Sets that meet in one task are
@@ -196,7 +221,7 @@ def _shared_keys(docs: DataFrame, n_keys: int, shingle: int, keys: Callable[...,
         for batch in steps(batches):
             sets, bounds = shingle_sets(batch["text"], shingle)
             key, owner = keys(batch, sets, bounds)
-            held.append((key, set_hashes(sets, bounds)[owner]))
+            held.append((key, _names(key, owner, len(batch))[owner]))
             size += len(key)
             if size > HELD_SIGNATURES:
                 yield merged(held)
@@ -212,7 +237,7 @@ def _shared_keys(docs: DataFrame, n_keys: int, shingle: int, keys: Callable[...,
         for batch in batches:
             for name in _SIGNED[1:]:
                 held[name] += batch[name].to_pylist()
-        key, node, links = (np.frombuffer(b"".join(held[name]), np.int64) for name in ("keys", "nodes", "linked"))
+        key, node, links = _unpack(held["keys"]), _unpack(held["nodes"]), np.frombuffer(b"".join(held["linked"]), np.int64)
         node = np.repeat(node, np.frombuffer(b"".join(held["counts"]), np.int32))
         _, _, a, b = _stars(key, node)
         yield pa.record_batch([pa.array(np.concatenate(x)) for x in ((a, links[::2]), (b, links[1::2]))], names=["a", "b"])
@@ -221,6 +246,14 @@ def _shared_keys(docs: DataFrame, n_keys: int, shingle: int, keys: Callable[...,
     return signed.repartition(buckets, "bucket").mapInArrow(link, "a long, b long")
 
 
+def _grouped(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Replace the ``name`` of ``sets`` by their ``candidate`` group over ``links``; sets that are alone in theirs are left out."""
+    groups = connected_components(links).withColumnRenamed("node", "name")
+    sets = sets.join(groups, "name", "left").withColumn("candidate", F.coalesce("component", "name")).drop("name", "component")
+    several = sets.groupBy("candidate").agg(F.count("*").alias("sets")).where("sets > 1")
+    return materialize(sets.join(several, "candidate", "left_semi"), "candidates")
+
+
 def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles % np.uint64(COUNTERS)).astype(np.int64)
 
@@ -349,32 +382,40 @@ def join_similar(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
     def describe(batches):
         for batch in steps(batches):
             sets, bounds = shingle_sets(batch["text"], shingle)
-            yield pa.record_batch([batch[0], pa.array(np.diff(bounds)), pa.array(set_hashes(sets, bounds))], names=["doc_id", "n_shingles", "node"])
+            names = _names(*signatures(sets, bounds, percent), len(batch))
+            columns = [batch[0], pa.array(np.diff(bounds)), pa.array(set_hashes(sets, bounds)), _named(names)]
+            yield pa.record_batch(columns, names=["doc_id", "n_shingles", "node", "name"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    found = materialize(docs.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, node long"), "sets")
+    found = materialize(docs.mapInArrow(describe, f"doc_id {id_type}, n_shingles long, node long, name long"), "sets")
     known = docs.where(F.col("doc_id").isNotNull())
 
     # one document for each distinct set that shares a signature
     n_shingles = found.agg(F.sum("n_shingles")).first()[0] or 0
     signed = _shared_keys(known.select("text"), n_shingles, shingle, lambda batch, sets, bounds: signatures(sets, bounds, percent))
-    near = connected_components(signed).withColumnRenamed("component", "candidate")
-    near = found.groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")).join(near, "node")
-    near = materialize(near, "candidates")
+    near = found.groupBy("node", "n_shingles", "name").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    near = _grouped(near.where("doc_id IS NOT NULL AND name IS NOT NULL"), signed)
 
     def texts_of(sets: DataFrame) -> DataFrame:
         return known.join(F.broadcast(sets) if sets.count() <= BROADCAST_ROWS else sets, "doc_id").drop("doc_id")
 
     # split candidate groups by the rarest shingles, and see how many blocks the rest of each makes
-    grouped = texts_of(near.select("doc_id", "candidate"))
+    grouped = texts_of(near.select("doc_id", "node", "candidate"))
     ranks = _frequency_ranks(grouped, shingle)
 
     def rarest_in_group(batch, sets, bounds):
         rare, owner = rarest(sets, bounds, percent, ranks)
         return mix(rare ^ mix(batch["candidate"].to_numpy().view(np.uint64))[owner]).view(np.int64), owner
 
-    split = connected_components(_shared_keys(grouped, n_shingles * (100 - percent) // 100, shingle, rarest_in_group))
-    near = materialize(near.drop("candidate").join(split.withColumnRenamed("component", "candidate"), "node"), "candidates")
+    def name(batches):
+        for batch in steps(batches):
+            sets, bounds = shingle_sets(batch["text"], shingle)
+            names = _named(_names(*rarest_in_group(batch, sets, bounds), len(batch)))
+            right = pa.array(set_hashes(sets, bounds) == batch["node"].to_numpy())
+            yield pa.record_batch([batch["node"], names], names=["node", "name"]).filter(right)
+
+    named = near.drop("candidate").join(grouped.mapInArrow(name, "node long, name long").distinct(), "node")
+    near = _grouped(named, _shared_keys(grouped, n_shingles * (100 - percent) // 100, shingle, rarest_in_group))
     weight = F.sum(F.greatest("n_shingles", F.lit(200)))
     blocks = near.groupBy("candidate").agg(F.ceil(weight / BLOCK_ELEMENTS).cast("int").alias("blocks"))
     near = near.join(blocks, "candidate").select("doc_id", "node", "candidate", "blocks", "copies")
@@ -390,7 +431,7 @@ def join_similar(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
     compared = units.repartition("unit").sortWithinPartitions("unit").mapInArrow(lambda batches: _compare_groups(batches, percent), "node long, root long, links long")
     compared = materialize(compared, "links")
 
-    members = found.withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node")))
+    members = found.drop("name").withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node")))
     edges = compared.select(F.col("node").alias("a"), F.col("root").alias("b"))
     return label_members(members, edges, compared.select("node", "links"), "doc_id")
 
