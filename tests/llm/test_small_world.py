@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 
 from topiclens.llm.small_world import SmallWorld
@@ -22,3 +24,15 @@ def test_few_missed_links_widen_the_search():
     assert OnlyItself(units, 0.9).beam == 128
     assert OnlyItself(units[3:], 0.9).beam == 32  # without links there are none to miss
     assert OnlyItself(units[3:], 0.9, units[:3]).beam == 128
+
+
+def test_a_stored_graph_holds_its_vectors_once():
+    units = np.random.default_rng(3).normal(size=(600, 64))
+    units[:50] = units[50:100] + 0.01
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    graph = SmallWorld(units, 0.9)
+    stored = pickle.dumps(graph)
+    assert len(stored) < 1.25 * units.nbytes
+    found = [{i: nodes.tolist() for i, nodes in g.within(units)} for g in (graph, pickle.loads(stored))]
+    assert found[0] == found[1]
+    assert 50 in found[0][0]

@@ -49,6 +49,14 @@ class SmallWorld:
                 break
             self.beam *= 2
 
+    def __getstate__(self) -> dict:
+        """Stored without the vectors in single precision, a third of the size."""
+        return {name: value for name, value in self.__dict__.items() if name != "units"}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self.units = self.exact.astype(np.float32)
+
     def _linked_sample(self, others: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Vectors that have links to nodes, the node that each is (-1 for one of ``others``), and how many links."""
         rng = np.random.default_rng(seed)
@@ -58,7 +66,7 @@ class SmallWorld:
         order, chosen, links, found = rng.permutation(len(own)), [], [], 0
         for begin in range(0, len(order), AUDITED):
             part = order[begin : begin + AUDITED]
-            close = vectors[part] @ self.exact.T >= self.cosine
+            close = np.concatenate([vectors[some] @ self.exact.T >= self.cosine for some in np.array_split(part, 8)])
             inside = np.flatnonzero(own[part] >= 0)
             close[inside, own[part[inside]]] = False
             n = close.sum(1)
@@ -137,7 +145,7 @@ class SmallWorld:
         fresh = np.zeros((n, beam), bool)
         step = start
         while len(rows):
-            known = np.take_along_axis(seen[rows], step, 1)
+            known = seen[rows[:, None], step]
             same = (step[:, :, None] == step[:, None, :]) & np.tri(step.shape[1], k=-1, dtype=bool)
             known |= same.any(2)
             seen[rows[:, None], step] = True

@@ -24,8 +24,8 @@ from topiclens.plans.inputs import table
 
 COSINE = 0.9
 MIN_SHARDS = 6
-SHARD_ROWS = 100_000
-QUERY_ROWS = 20_000  # that one task searches in one shard
+SHARD_ROWS = 50_000  # a task holds one shard's graph, and so does a row
+QUERY_ROWS = 50_000  # that one task searches in one shard; each such block gets its own copy of the graph
 SHARED_ROWS = 1024  # of all shards, on which every graph tests its recall
 
 
@@ -51,12 +51,16 @@ def _units(vectors: DataFrame, id_column: str, column: str) -> DataFrame:
     return found.withColumn("node", F.when(F.col("unit").isNotNull(), F.xxhash64("unit")))
 
 
+def _stacked(units: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(units)).reshape(len(units), -1)
+
+
 def _build(shard: pd.DataFrame, shared: dict[int, bytes]) -> pd.DataFrame:
     """The shard's graph, and the smallest member of each node's component within the shard.
 
     ``shared`` has some vectors of all shards by node.
     """
-    units = np.stack([np.frombuffer(u) for u in shard["unit"]])
+    units = _stacked(shard["unit"])
     own = set(shard["node"])
     others = [np.frombuffer(u) for node, u in shared.items() if node not in own and len(u) == shard["dims"][0]]
     graph, root = SmallWorld(units, COSINE, np.stack(others) if others else None), np.arange(len(units))
@@ -73,7 +77,7 @@ def _search(queries: pd.DataFrame, graphs: pd.DataFrame) -> pd.DataFrame:
     if len(queries) and len(graphs):
         graph, nodes, copies, root = pickle.loads(graphs["graph"][0])
         own = queries["node"].to_numpy()
-        for i, found in graph.within(np.stack([np.frombuffer(u) for u in queries["unit"]])):
+        for i, found in graph.within(_stacked(queries["unit"])):
             found = found[nodes[found] != own[i]]
             if len(found):
                 ends = np.unique(root[found])
