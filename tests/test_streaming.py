@@ -62,6 +62,13 @@ def test_counts_after_each_batch(spark, live, scratch):
     assert {r.topic: r.n_messages for r in L.latest_snapshot(spark, state).collect()} == FINAL
 
 
+def test_counting_needs_only_ids_and_texts(spark, live, scratch):
+    feed, state, ckpt = (os.path.join(scratch, n) for n in ("feed", "state", "ckpt"))
+    _publish(spark, feed, [m[0] for m in MESSAGES])
+    _run(L.stream_topic_counts(_stream(spark, feed).select("record_id", "text"), live, state, ckpt, DRAIN))
+    assert _snapshot(spark, state, 0) == FINAL
+
+
 @pytest.mark.parametrize("per_file", [1, 3, 8])
 def test_any_batch_size_gives_the_batch_answer(spark, live, scratch, per_file):
     feed, sink, ckpt = (os.path.join(scratch, n) for n in ("feed", "sink", "ckpt"))
